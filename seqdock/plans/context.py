@@ -10,8 +10,9 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from seqdock.operators import catalog, jobs, sheets
+from seqdock.operators import catalog, conversion, jobs, sheets
 from seqdock.sources.tables import Tables
 
 
@@ -67,3 +68,37 @@ class Facility:
     @cached_property
     def previous(self) -> DataFrame:
         return jobs.previous_conversion(self.jobs)
+
+    @cached_property
+    def options(self) -> DataFrame:
+        return conversion.resolve_options(self.jobs, self.chosen_sheets)
+
+    @cached_property
+    def levels(self) -> DataFrame:
+        return self.options.select("job_id", conversion.mismatch_level(F.col("mismatches")).alias("m"))
+
+    @cached_property
+    def layouts(self) -> DataFrame:
+        lengths = conversion.first_barcode_lengths(self.sample_rows)
+        return conversion.run_layouts(self.jobs, self.tables.run_folders, self.options, lengths)
+
+    @cached_property
+    def segmented(self) -> DataFrame:
+        return conversion.cut_segments(self.tables.clusters, self.layouts)
+
+    @cached_property
+    def demux_samples(self) -> DataFrame:
+        return conversion.demux_samples(self.sample_rows)
+
+    def demuxed(self, fixed_level: int | None = None) -> DataFrame:
+        """Demultiplexed clusters with segments; ``fixed_level`` overrides every job's level."""
+        levels = self.levels
+        if fixed_level is not None:
+            levels = levels.select("job_id", F.lit(fixed_level).alias("m"))
+        jobs = conversion.demux_jobs(self.demux_samples, levels)
+        lookup = conversion.barcode_lookup(self.demux_samples, jobs)
+        return conversion.demultiplex(self.segmented, jobs, lookup, conversion.length_slots(jobs))
+
+    @cached_property
+    def demux(self) -> DataFrame:
+        return self.demuxed()
