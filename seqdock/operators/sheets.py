@@ -275,3 +275,87 @@ def assemble_sheets(
         F.coalesce("samples", F.array().cast("array<map<string,string>>")).alias("samples"),
         F.coalesce("rejects", F.lit(0)).alias("rejects"),
     )
+
+
+def validate_sample_sheets(
+    job_requests: DataFrame, chosen: DataFrame, rows: DataFrame, lines: DataFrame, run_folders: DataFrame
+) -> DataFrame:
+    """Problems that should hold a job back from conversion, one row per (job, issue, detail)."""
+    jobs = job_requests.select("job_id")
+    no_sheet = chosen.filter(F.col("file_id").isNull()).select(
+        "job_id", F.lit("no_sheet").alias("issue"), F.lit("").alias("detail")
+    )
+    has_sheet = chosen.filter(F.col("file_id").isNotNull()).select("job_id")
+    no_samples = has_sheet.join(rows.select("job_id").distinct(), "job_id", "left_anti").select(
+        "job_id", F.lit("no_samples").alias("issue"), F.lit("").alias("detail")
+    )
+    heads = has_sheet.join(data_headers(lines), "job_id", "left").select(
+        "job_id", F.coalesce("data_headers", F.array().cast("array<string>")).alias("h")
+    )
+    required = F.array(*[F.lit(c) for c in ("Sample_ID", "Sample_Name", "Sample_Project", "index")])
+    missing = heads.select(
+        "job_id", F.explode(F.array_except(required, F.col("h"))).alias("detail")
+    ).select("job_id", F.lit("missing_column").alias("issue"), "detail")
+    f = F.col("fields")
+    sid = f["Sample_ID"]
+    dup_id = (
+        rows.filter(sid.isNotNull())
+        .groupBy("job_id", sid.alias("detail"))
+        .agg(F.count("*").alias("n"))
+        .filter(F.col("n") >= 2)
+        .select("job_id", F.lit("duplicate_sample_id").alias("issue"), "detail")
+    )
+    has_i2 = F.array_contains(F.col("data_headers"), "index2")
+    barcode = F.when(has_i2, F.concat(f["index"], F.lit("+"), f["index2"])).otherwise(f["index"])
+    dup_bc = (
+        rows.filter(f["index"].isNotNull())
+        .groupBy("job_id", barcode.alias("detail"))
+        .agg(F.countDistinct(F.coalesce(sid, F.lit("\u0000"))).alias("ids"))
+        .filter(F.col("ids") >= 2)
+        .select("job_id", F.lit("duplicate_barcode").alias("issue"), "detail")
+    )
+    values = rows.select(
+        "job_id", F.explode(F.array(f["index"], f["index2"])).alias("v")
+    ).filter(F.col("v").isNotNull() & (F.col("v") != ""))
+    bad_bc = values.filter(~F.col("v").rlike("^[ACGT]+$")).select(
+        "job_id", F.lit("bad_barcode").alias("issue"), F.col("v").alias("detail")
+    )
+    index_cycles = run_folders.filter(F.col("read_cycles").isNotNull() & F.col("index_read").isNotNull()).select(
+        "job_id",
+        F.filter(
+            F.transform(F.arrays_zip("read_cycles", "index_read"), lambda z: F.when(z["index_read"], z["read_cycles"])),
+            lambda c: c.isNotNull(),
+        ).alias("ic"),
+    )
+    per_index = rows.select(
+        "job_id",
+        F.explode(F.array(
+            F.struct(F.lit(1).alias("k"), f["index"].alias("v")),
+            F.struct(F.lit(2).alias("k"), f["index2"].alias("v")),
+        )).alias("e"),
+    ).select("job_id", "e.k", "e.v").filter(F.col("v").isNotNull() & (F.col("v") != ""))
+    too_long = (
+        per_index.join(index_cycles, "job_id")
+        .filter(F.length("v") > F.try_element_at(F.col("ic"), F.col("k")))
+        .select("job_id", F.lit("barcode_too_long").alias("issue"), F.col("v").alias("detail"))
+    )
+    out = (
+        no_sheet.unionByName(no_samples)
+        .unionByName(missing)
+        .unionByName(dup_id)
+        .unionByName(dup_bc)
+        .unionByName(bad_bc)
+        .unionByName(too_long)
+    )
+    return out.join(jobs, "job_id", "left_semi").distinct()
+
+
+def jobs_ready(job_requests: DataFrame, issues: DataFrame) -> DataFrame:
+    """Jobs with no sheet problem: the only ones conversion starts."""
+    return job_requests.join(issues.select("job_id").distinct(), "job_id", "left_anti")
+
+
+def store_sheets(sheets: DataFrame, rejects: DataFrame, sheets_path: str, quarantine_path: str) -> None:
+    """Write the nested sheets table and the rejected lines (quarantine)."""
+    sheets.write.mode("overwrite").parquet(sheets_path)
+    rejects.write.mode("overwrite").parquet(quarantine_path)

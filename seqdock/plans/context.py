@@ -102,3 +102,24 @@ class Facility:
     @cached_property
     def demux(self) -> DataFrame:
         return self.demuxed()
+
+    def convert(self, out_dir: str, runs: DataFrame | None = None) -> DataFrame:
+        """Cut, assign and write reads of discovered runs of jobs without sheet problems.
+
+        ``runs`` (job_id, run_name) limits the work, e.g. to the runs a resume
+        lists as still needing conversion.
+        """
+        from seqdock.operators.fastq_io import write_fastq
+
+        issues = sheets.validate_sample_sheets(
+            self.jobs, self.chosen_sheets, self.sample_rows, self.sheet_lines, self.tables.run_folders
+        )
+        ready = sheets.jobs_ready(self.jobs, issues).select("job_id")
+        todo = self.runs if runs is None else runs.select("job_id", "run_name")
+        wanted = todo.join(ready, "job_id", "left_semi")
+        segmented = self.segmented.join(wanted, ["job_id", "run_name"], "left_semi")
+        levels = self.levels
+        jobs = conversion.demux_jobs(self.demux_samples, levels)
+        lookup = conversion.barcode_lookup(self.demux_samples, jobs)
+        demuxed = conversion.demultiplex(segmented, jobs, lookup, conversion.length_slots(jobs))
+        return write_fastq(conversion.fastq_records(demuxed), out_dir)
