@@ -198,3 +198,31 @@ numbered AS (
 SELECT job_id, session_no, min(emitted_at) AS start, max(emitted_at) AS "end", count(*) AS events
 FROM numbered GROUP BY job_id, session_no
 """
+
+UPSERT_JOB_STATUS = f"""
+WITH {STATUS_CTE}
+SELECT job_id, total, completed, failed, status FROM job_status
+WHERE job_id IN (SELECT job_id FROM counted)
+"""
+
+INGEST_RUN_EVENTS = """
+SELECT event_id, any_value(job_id) AS job_id, any_value(run_name) AS run_name, any_value(attempt) AS attempt,
+       any_value(exit_code) AS exit_code, any_value(stdout) AS stdout, any_value(stderr) AS stderr,
+       any_value(emitted_at) AS emitted_at, any_value(received_at) AS received_at,
+       (count(*) - 1)::INTEGER AS duplicates
+FROM run_events GROUP BY event_id
+"""
+
+RUN_OUTCOMES_WINDOWED_STREAM = """
+WITH distinct_events AS (SELECT DISTINCT ON (event_id) * FROM run_events),
+marked AS (
+    SELECT *, max(emitted_at) OVER (ORDER BY received_at, event_id
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                  - INTERVAL 2 HOUR AS watermark
+    FROM distinct_events
+)
+SELECT time_bucket(INTERVAL 1 HOUR, emitted_at) AS window_start, count(*) AS events,
+       count(*) FILTER (WHERE exit_code IS DISTINCT FROM 0) AS failures
+FROM marked WHERE watermark IS NULL OR emitted_at >= watermark
+GROUP BY ALL
+"""
