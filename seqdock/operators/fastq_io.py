@@ -1,11 +1,14 @@
 """FASTQ sinks: gzip record files per sample and read, and lane-file merging.
 
-``write_fastq`` writes through Spark's text writer.  Records are spread over
-(job, run, sample, bucket) where the bucket comes from the cluster id, so
-every read of one cluster (R1, R2, I1, ...) lands in the same task and the
-part files of one sample's reads list mates in the same order; a sample that
-holds a large share of the clusters (often Undetermined) is written by
-several tasks.  Lanes are not part of the file key, so lanes are merged.
+``write_fastq`` writes through Spark's text writer, one folder per
+(job, run, sample, read).  Records are spread over (job, run, sample, bucket)
+where the bucket is a hash of the cluster id, so every read of one cluster
+(R1, R2, I1, ...) lands in the same task, and sorting each task by (lane,
+tile, cluster) keeps mates in the same order in every read file.  A run gets
+one bucket per ``clusters_per_file`` of its clusters, counted from the run
+column alone, so a sample holding a large share of a big run (often
+Undetermined) is written by many tasks while small runs give one file per
+sample and read.  Lanes are not part of the file key, so lanes are merged.
 
 ``concat_targets`` performs planned lane merges on the executors: each target
 is the byte concatenation of its sources (gzip members concatenate into a
@@ -27,13 +30,26 @@ from seqdock.session import local_path
 FILE_KEYS = ["job_id", "run_name", "sample_no", "read_label"]
 
 
-def write_fastq(records: DataFrame, out_dir: str, buckets: int = 8) -> DataFrame:
-    """Write gzip FASTQ files and return the written files with their sizes."""
+def write_fastq(
+    records: DataFrame, out_dir: str, run_sizes: DataFrame | None = None, clusters_per_file: int = 2_000_000
+) -> DataFrame:
+    """Write gzip FASTQ files and return the written files with their sizes.
+
+    ``run_sizes`` (run_name, clusters) sets the bucket count of each run; by
+    default the records are counted (a second pass over them).
+    """
     spark = records.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.pmod(F.xxhash64("cluster_id"), F.lit(buckets))
+    if run_sizes is None:
+        run_sizes = records.filter(F.col("read_label") == "R1").groupBy("run_name").agg(
+            F.count("*").alias("clusters")
+        )
+    buckets = run_sizes.select(
+        "run_name", F.greatest(F.lit(1), F.ceil(F.col("clusters") / clusters_per_file)).cast("int").alias("_buckets")
+    )
     spread = (
-        records.withColumn("_bucket", bucket)
+        records.join(buckets, "run_name", "left")
+        .withColumn("_bucket", F.pmod(F.xxhash64("cluster_id"), F.coalesce(F.col("_buckets"), F.lit(1))))
         .repartition(n, "job_id", "run_name", "sample_no", "_bucket")
         .sortWithinPartitions(*FILE_KEYS, "lane", "tile", "cluster_id")
         .select(*FILE_KEYS, F.regexp_replace("record", r"\n\z", "").alias("value"))

@@ -3,6 +3,12 @@
 Many jobs start from the same derived tables (the chosen sheet of each job, its
 lines and samples, the effective options).  ``Facility`` builds each of them
 once per call as a lazy DataFrame so the plans stay declarative.
+
+The small per-job tables that the cluster-sized plans join against (sample
+rows, run layouts, barcode lookup) are checkpointed once: the clusters plan
+then reads them as plain files with known sizes, instead of re-parsing every
+sheet inside each branch, and Spark broadcasts them only when their measured
+size is under the broadcast threshold.
 """
 
 from __future__ import annotations
@@ -13,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqdock.operators import catalog, conversion, jobs, sheets
+from seqdock.session import cut_lineage
 from seqdock.sources.tables import Tables
 
 
@@ -35,7 +42,7 @@ class Facility:
 
     @cached_property
     def sample_rows(self) -> DataFrame:
-        return sheets.sample_rows(self.sheet_lines)
+        return cut_lineage(sheets.sample_rows(self.sheet_lines))
 
     @cached_property
     def sample_infos(self) -> DataFrame:
@@ -80,7 +87,7 @@ class Facility:
     @cached_property
     def layouts(self) -> DataFrame:
         lengths = conversion.first_barcode_lengths(self.sample_rows)
-        return conversion.run_layouts(self.jobs, self.tables.run_folders, self.options, lengths)
+        return cut_lineage(conversion.run_layouts(self.jobs, self.tables.run_folders, self.options, lengths))
 
     @cached_property
     def segmented(self) -> DataFrame:
@@ -88,16 +95,18 @@ class Facility:
 
     @cached_property
     def demux_samples(self) -> DataFrame:
-        return conversion.demux_samples(self.sample_rows)
+        return cut_lineage(conversion.demux_samples(self.sample_rows))
 
-    def demuxed(self, fixed_level: int | None = None) -> DataFrame:
+    def demuxed(self, fixed_level: int | None = None, segmented: DataFrame | None = None) -> DataFrame:
         """Demultiplexed clusters with segments; ``fixed_level`` overrides every job's level."""
         levels = self.levels
         if fixed_level is not None:
             levels = levels.select("job_id", F.lit(fixed_level).alias("m"))
-        jobs = conversion.demux_jobs(self.demux_samples, levels)
-        lookup = conversion.barcode_lookup(self.demux_samples, jobs)
-        return conversion.demultiplex(self.segmented, jobs, lookup, conversion.length_slots(jobs))
+        jobs = cut_lineage(conversion.demux_jobs(self.demux_samples, levels))
+        lookup = cut_lineage(conversion.barcode_lookup(self.demux_samples, jobs))
+        return conversion.demultiplex(
+            self.segmented if segmented is None else segmented, jobs, lookup, conversion.length_slots(jobs)
+        )
 
     @cached_property
     def demux(self) -> DataFrame:
@@ -118,8 +127,9 @@ class Facility:
         todo = self.runs if runs is None else runs.select("job_id", "run_name")
         wanted = todo.join(ready, "job_id", "left_semi")
         segmented = self.segmented.join(wanted, ["job_id", "run_name"], "left_semi")
-        levels = self.levels
-        jobs = conversion.demux_jobs(self.demux_samples, levels)
-        lookup = conversion.barcode_lookup(self.demux_samples, jobs)
-        demuxed = conversion.demultiplex(segmented, jobs, lookup, conversion.length_slots(jobs))
-        return write_fastq(conversion.fastq_records(demuxed), out_dir)
+        return write_fastq(conversion.fastq_records(self.demuxed(segmented=segmented)), out_dir, self.run_sizes)
+
+    @cached_property
+    def run_sizes(self) -> DataFrame:
+        """Clusters per run, from the run column alone."""
+        return self.tables.clusters.groupBy("run_name").agg(F.count("*").alias("clusters"))
