@@ -130,26 +130,32 @@ def tile_features(clusters: DataFrame, tail_cycles: int = 10) -> DataFrame:
     return tiles
 
 
-def tile_anomaly_model(clusters: DataFrame, profiles: int = 4, cutoff_sd: float = 3.0, seed: int = 7) -> DataFrame:
+def tile_anomaly_model(
+    clusters: DataFrame, profiles: int = 4, cutoff_sd: float = 3.0, normal_share: float = 0.05, seed: int = 7
+) -> DataFrame:
     """Anomaly score and flag for every tile.
 
-    The score is the distance from a tile's standardized profile to the
-    nearest of ``profiles`` k-means centres learned over all tiles; a tile is
-    flagged when its score is more than ``cutoff_sd`` standard deviations above
-    the mean score.  Runs with a single tile have all z-scores 0.
+    K-means learns ``profiles`` centres over the tiles' standardized measures.
+    A centre is a normal profile when at least ``normal_share`` of all tiles
+    belong to it, so a few odd tiles cannot claim a centre of their own.  The
+    score is the distance to the nearest normal profile, and a tile is flagged
+    when its score is more than ``cutoff_sd`` standard deviations above the
+    mean score.  Runs with a single tile have all z-scores 0.
     """
     tiles = tile_features(clusters)
     zcols = [f"{c}_z" for c in TILE_NUMBERS]
     prepared = tiles.na.fill(0.0, subset=zcols)
     assembled = VectorAssembler(inputCols=zcols, outputCol="features").transform(prepared)
-    k = KMeans(k=profiles, seed=seed, featuresCol="features", predictionCol="profile").fit(assembled)
-    centres = [list(map(float, c)) for c in k.clusterCenters()]
-    scored = k.transform(assembled)
-    dist = F.lit(None).cast("double")
-    for i, centre in enumerate(centres):
-        d = F.sqrt(sum((F.col(z) - F.lit(v)) ** 2 for z, v in zip(zcols, centre)))
-        dist = F.when(F.col("profile") == i, d).otherwise(dist)
-    scored = scored.withColumn("score", dist)
+    fitted = KMeans(k=profiles, seed=seed, featuresCol="features", predictionCol="profile").fit(assembled)
+    sizes = fitted.summary.clusterSizes
+    total = sum(sizes) or 1
+    centres = [
+        list(map(float, c)) for c, n in zip(fitted.clusterCenters(), sizes) if n >= normal_share * total
+    ] or [[0.0] * len(zcols)]
+    distances = [F.sqrt(sum((F.col(z) - F.lit(v)) ** 2 for z, v in zip(zcols, c))) for c in centres]
+    scored = fitted.transform(assembled).withColumn(
+        "score", F.least(*distances) if len(distances) > 1 else distances[0]
+    )
     stats = scored.agg(F.avg("score").alias("mu"), F.stddev_pop("score").alias("sd")).first()
     limit = (stats["mu"] or 0.0) + cutoff_sd * (stats["sd"] or 0.0)
     return scored.select(
@@ -160,4 +166,3 @@ def tile_anomaly_model(clusters: DataFrame, profiles: int = 4, cutoff_sd: float
         "score",
         (F.col("score") > F.lit(limit)).alias("anomaly"),
     )
-
