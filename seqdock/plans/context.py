@@ -4,11 +4,11 @@ Many jobs start from the same derived tables (the chosen sheet of each job, its
 lines and samples, the effective options).  ``Facility`` builds each of them
 once per call as a lazy DataFrame so the plans stay declarative.
 
-The small per-job tables that the cluster-sized plans join against (sample
-rows, run layouts, barcode lookup) are checkpointed once: the clusters plan
-then reads them as plain files with known sizes, instead of re-parsing every
-sheet inside each branch, and Spark broadcasts them only when their measured
-size is under the broadcast threshold.
+The parsed sample rows and the barcode lookup (every key within the mismatch
+budget of every barcode, the largest table the clusters are joined with) are
+checkpointed once: the clusters plan then reads them as plain files with known
+sizes instead of re-parsing every sheet in each branch, and Spark broadcasts
+the lookup only when its measured size is under the broadcast threshold.
 """
 
 from __future__ import annotations
@@ -87,7 +87,7 @@ class Facility:
     @cached_property
     def layouts(self) -> DataFrame:
         lengths = conversion.first_barcode_lengths(self.sample_rows)
-        return cut_lineage(conversion.run_layouts(self.jobs, self.tables.run_folders, self.options, lengths))
+        return conversion.run_layouts(self.jobs, self.tables.run_folders, self.options, lengths)
 
     @cached_property
     def segmented(self) -> DataFrame:
@@ -95,14 +95,14 @@ class Facility:
 
     @cached_property
     def demux_samples(self) -> DataFrame:
-        return cut_lineage(conversion.demux_samples(self.sample_rows))
+        return conversion.demux_samples(self.sample_rows)
 
     def demuxed(self, fixed_level: int | None = None, segmented: DataFrame | None = None) -> DataFrame:
         """Demultiplexed clusters with segments; ``fixed_level`` overrides every job's level."""
         levels = self.levels
         if fixed_level is not None:
             levels = levels.select("job_id", F.lit(fixed_level).alias("m"))
-        jobs = cut_lineage(conversion.demux_jobs(self.demux_samples, levels))
+        jobs = conversion.demux_jobs(self.demux_samples, levels)
         lookup = cut_lineage(conversion.barcode_lookup(self.demux_samples, jobs))
         return conversion.demultiplex(
             self.segmented if segmented is None else segmented, jobs, lookup, conversion.length_slots(jobs)
