@@ -400,3 +400,26 @@ JOIN numbered g ON g.cluster_id = d.cluster_id AND g.qual IS NOT NULL
 JOIN options o ON o.job_id = d.job_id
 WHERE g.kind = 'read' OR o.index_reads
 """
+
+UNKNOWN_BARCODE_FAMILIES = f"""
+WITH RECURSIVE {DEMUX_CTE.replace("WITH RECURSIVE", "")},
+nodes AS (
+    SELECT run_name, coalesce(array_to_string(idx, '+'), '') AS barcode, count(*) AS clusters
+    FROM demux WHERE sample_no = 0 GROUP BY ALL
+),
+links AS (
+    SELECT a.run_name, a.barcode AS a, b.barcode AS b
+    FROM nodes a JOIN nodes b ON a.run_name = b.run_name AND length(a.barcode) = length(b.barcode)
+                            AND a.barcode <> b.barcode
+    WHERE {_hamming("a.barcode", "b.barcode")} = 1
+),
+reach(run_name, a, b) AS (
+    SELECT run_name, barcode, barcode FROM nodes
+    UNION
+    SELECT r.run_name, r.a, l.b FROM reach r JOIN links l ON l.run_name = r.run_name AND l.a = r.b
+),
+families AS (SELECT run_name, a AS barcode, min(b) AS family FROM reach GROUP BY run_name, a)
+SELECT n.run_name, n.barcode, f.family, n.clusters,
+       sum(n.clusters) OVER (PARTITION BY n.run_name, f.family) AS family_clusters
+FROM nodes n JOIN families f USING (run_name, barcode)
+"""

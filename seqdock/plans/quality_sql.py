@@ -14,16 +14,6 @@ calls AS (
 SELECT run_name, cycle, count(*) AS clusters, avg(q) AS mean_quality FROM calls GROUP BY run_name, cycle
 """
 
-APPROX_QUALITY_QUANTILES_EXACT = """
-WITH passing AS (SELECT run_name, quals FROM clusters WHERE quals IS NOT NULL AND passed_filter IS NOT false),
-calls AS (
-    SELECT run_name, i::INTEGER AS cycle, ascii(substr(quals, i::INTEGER, 1)) - 33 AS q
-    FROM passing, range(1, length(quals) + 1) t(i)
-)
-SELECT run_name, cycle, quantile_disc(q, 0.5)::INTEGER AS p50, quantile_disc(q, 0.9)::INTEGER AS p90
-FROM calls GROUP BY run_name, cycle
-"""
-
 BASE_COMPOSITION_BY_CYCLE = """
 WITH calls AS (
     SELECT run_name, i::INTEGER AS cycle, substr(bases, i::INTEGER, 1) AS b
@@ -78,3 +68,23 @@ FROM (
     FROM clusters c LEFT JOIN runs r USING (run_name)
 ) c
 """
+
+# The exact rank rule the histogram quantiles follow: the smallest quality whose
+# cumulative count reaches ceil(p * n).
+APPROX_QUALITY_QUANTILES = """
+WITH passing AS (SELECT run_name, quals FROM clusters WHERE quals IS NOT NULL AND passed_filter IS NOT false),
+calls AS (
+    SELECT run_name, i::INTEGER AS cycle, ascii(substr(quals, i::INTEGER, 1)) - 33 AS q
+    FROM passing, range(1, length(quals) + 1) t(i)
+),
+hist AS (SELECT run_name, cycle, q, count(*) AS n FROM calls GROUP BY ALL),
+cum AS (
+    SELECT *, sum(n) OVER (PARTITION BY run_name, cycle ORDER BY q) AS c,
+           sum(n) OVER (PARTITION BY run_name, cycle) AS total
+    FROM hist
+)
+SELECT run_name, cycle,
+       min(q) FILTER (WHERE c >= ceil(0.5 * total))::INTEGER AS p50,
+       min(q) FILTER (WHERE c >= ceil(0.9 * total))::INTEGER AS p90
+FROM cum GROUP BY run_name, cycle
+"""

@@ -164,3 +164,99 @@ SELECT j.job_id,
                  OR coalesce(j.params['CreateFastqForIndexReads'] = 'true', false) END AS index_reads
 FROM job_requests j JOIN chosen c USING (job_id)
 """
+
+# Sample values per accepted row (trimmed), with the data header of the sheet.
+_ROW_VALUES_CTE = SAMPLE_ROWS_CTE + """,
+row_values AS (
+    SELECT a.job_id, a.row_no, a.names,
+           max(CASE WHEN c.name = 'Sample_ID' THEN c.value END) AS sample_id,
+           max(CASE WHEN c.name = 'index' THEN c.value END) AS i1,
+           max(CASE WHEN c.name = 'index2' THEN c.value END) AS i2
+    FROM accepted a LEFT JOIN sample_cells c ON c.job_id = a.job_id AND c.row_no = a.row_no
+    GROUP BY a.job_id, a.row_no, a.names
+)"""
+
+VALIDATE_SAMPLE_SHEETS = f"""
+WITH {_ROW_VALUES_CTE},
+index_cycles AS (
+    SELECT job_id,
+           list_filter(list_transform(read_cycles, lambda c, i: CASE WHEN index_read[i] THEN c END),
+                       lambda x: x IS NOT NULL) AS ic
+    FROM run_folders WHERE read_cycles IS NOT NULL AND index_read IS NOT NULL
+),
+issues AS (
+    SELECT job_id, 'no_sheet' AS issue, '' AS detail FROM chosen WHERE file_id IS NULL
+    UNION ALL
+    SELECT job_id, 'no_samples', '' FROM chosen c
+    WHERE file_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM accepted a WHERE a.job_id = c.job_id)
+    UNION ALL
+    SELECT c.job_id, 'missing_column', col
+    FROM chosen c LEFT JOIN names n USING (job_id),
+         (SELECT unnest(['Sample_ID', 'Sample_Name', 'Sample_Project', 'index']) AS col) req
+    WHERE c.file_id IS NOT NULL AND NOT list_contains(coalesce(n.names, []::VARCHAR[]), req.col)
+    UNION ALL
+    SELECT job_id, 'duplicate_sample_id', sample_id FROM row_values
+    WHERE sample_id IS NOT NULL GROUP BY job_id, sample_id HAVING count(*) >= 2
+    UNION ALL
+    SELECT job_id, 'duplicate_barcode', barcode FROM (
+        SELECT job_id, sample_id,
+               CASE WHEN list_contains(names, 'index2') THEN i1 || '+' || i2 ELSE i1 END AS barcode
+        FROM row_values WHERE i1 IS NOT NULL
+    ) GROUP BY job_id, barcode HAVING count(DISTINCT coalesce(sample_id, chr(0))) >= 2
+    UNION ALL
+    SELECT job_id, 'bad_barcode', v FROM (
+        SELECT job_id, i1 AS v FROM row_values UNION ALL SELECT job_id, i2 FROM row_values
+    ) WHERE v IS NOT NULL AND v <> '' AND NOT regexp_full_match(v, '[ACGT]+')
+    UNION ALL
+    SELECT r.job_id, 'barcode_too_long', r.v FROM (
+        SELECT job_id, 1 AS k, i1 AS v FROM row_values UNION ALL SELECT job_id, 2, i2 FROM row_values
+    ) r JOIN index_cycles x ON x.job_id = r.job_id
+    WHERE r.v IS NOT NULL AND r.v <> '' AND length(r.v) > x.ic[r.k]
+)
+SELECT DISTINCT job_id, issue, detail FROM issues WHERE job_id IN (SELECT job_id FROM job_requests)
+"""
+
+INGEST_SAMPLE_SHEETS = f"""
+WITH {SAMPLE_ROWS_CTE},
+pairs AS (
+    SELECT job_id, section, f[1] AS key, arg_max(f[2], line_no) AS value
+    FROM fielded WHERE section IN ('header', 'settings') AND len(f) = 2 GROUP BY job_id, section, f[1]
+),
+reads AS (
+    SELECT job_id, list(TRY_CAST(line AS INTEGER) ORDER BY line_no) AS reads
+    FROM lines WHERE section = 'reads' AND regexp_full_match(line, '[+-]?[0-9]+') AND TRY_CAST(line AS INTEGER) IS NOT NULL
+    GROUP BY job_id
+),
+sample_maps AS (
+    SELECT a.job_id, a.row_no,
+           coalesce((SELECT map_from_entries(list({{'key': c.name, 'value': c.value}} ORDER BY c.pos))
+                     FROM sample_cells c WHERE c.job_id = a.job_id AND c.row_no = a.row_no),
+                    MAP {{}}::MAP(VARCHAR, VARCHAR)) AS fields
+    FROM accepted a
+),
+rejects AS (
+    SELECT job_id, count(*)::INTEGER AS n FROM (
+        SELECT job_id FROM lines WHERE section = 'reads'
+            AND NOT (regexp_full_match(line, '[+-]?[0-9]+') AND TRY_CAST(line AS INTEGER) IS NOT NULL)
+        UNION ALL SELECT job_id FROM candidate_rows WHERE len(f) > len(names)
+        UNION ALL SELECT job_id FROM lines WHERE section = 'none'
+    ) GROUP BY job_id
+)
+SELECT j.job_id, c.name AS sheet_name,
+       coalesce((SELECT map_from_entries(list({{'key': p.key, 'value': p.value}}))
+                 FROM pairs p WHERE p.job_id = j.job_id AND p.section = 'header'),
+                MAP {{}}::MAP(VARCHAR, VARCHAR)) AS header,
+       coalesce(r.reads, []::INTEGER[]) AS reads,
+       coalesce((SELECT map_from_entries(list({{'key': p.key, 'value': p.value}}))
+                 FROM pairs p WHERE p.job_id = j.job_id AND p.section = 'settings'),
+                MAP {{}}::MAP(VARCHAR, VARCHAR)) AS settings,
+       coalesce(n.names, []::VARCHAR[]) AS data_headers,
+       coalesce((SELECT list(s.fields ORDER BY s.row_no) FROM sample_maps s WHERE s.job_id = j.job_id),
+                []::MAP(VARCHAR, VARCHAR)[]) AS samples,
+       coalesce(x.n, 0)::INTEGER AS rejects
+FROM job_requests j
+JOIN chosen c USING (job_id)
+LEFT JOIN reads r USING (job_id)
+LEFT JOIN names n USING (job_id)
+LEFT JOIN rejects x USING (job_id)
+"""

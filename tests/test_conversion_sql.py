@@ -32,3 +32,21 @@ def test_matches_sql(spark, request, name, folder):
     tables_dir = request.getfixturevalue(folder)
     module, sql = CASES[name]
     assert_same_rows(getattr(module, name)(spark, tables_dir), tables_dir, sql)
+
+
+def test_unknown_barcode_families(spark, medium_dir):
+    assert_same_rows(
+        quality_jobs.unknown_barcode_families(spark, medium_dir), medium_dir, conversion_sql.UNKNOWN_BARCODE_FAMILIES
+    )
+
+
+@pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
+def test_sheet_checks(spark, request, folder):
+    from seqdock.plans import quality_sql, sheet_jobs, sheet_sql
+
+    tables_dir = request.getfixturevalue(folder)
+    assert_same_rows(sheet_jobs.validate_sample_sheets(spark, tables_dir), tables_dir, sheet_sql.VALIDATE_SAMPLE_SHEETS)
+    assert_same_rows(sheet_jobs.ingest_sample_sheets(spark, tables_dir), tables_dir, sheet_sql.INGEST_SAMPLE_SHEETS)
+    assert_same_rows(
+        quality_jobs.approx_quality_quantiles(spark, tables_dir), tables_dir, quality_sql.APPROX_QUALITY_QUANTILES
+    )
