@@ -36,7 +36,7 @@ def lane_merge_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_lane_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Report of every merge target; :func:`seqdock.operators.merge.concat_targets` writes them."""
+    """Report of every merge target; :func:`seqdock.operators.fastq_io.concat_targets` writes them."""
     fac = Facility(spark, tables_dir)
     return catalog.merge_report(fac.merge_plan, fac.tables.file_entries)
 

@@ -28,7 +28,7 @@ def _canon(v, digits: int):
     if hasattr(v, "asDict"):
         return tuple(_canon(x, digits) for x in v)
     if isinstance(v, (list, tuple)):
-        # a list of (key, value) pairs is how some drivers return a map
+        # a list of (key, value) pairs is how some clients return a map
         return tuple(_canon(x, digits) for x in v)
     if hasattr(v, "item"):
         return _canon(v.item(), digits)
