@@ -174,8 +174,18 @@ def merge_target_name(first_source: Column) -> Column:
     )
 
 
-def lane_merge_plan(by_sample: DataFrame, undetermined: DataFrame) -> DataFrame:
-    """One merged target per sample folder plus one per root for undetermined reads."""
+# Read token of a per-lane file name (R1, R2, I1, ...), used to keep mates apart.
+READ_TOKEN_PATTERN = r"_([RI][0-9]+)_[0-9]+\.fastq\.gz$"
+
+
+def lane_merge_plan(by_sample: DataFrame, undetermined: DataFrame, by_read: bool = False) -> DataFrame:
+    """One merged target per sample folder plus one per root for undetermined reads.
+
+    All files of a sample, R1 and R2 alike, go into one target named after
+    the first file.  With ``by_read`` each read (R1, R2, I1, ...) gets its own
+    target instead, so mates stay in separate files; the plan then has a
+    ``read`` column ('' for names without a read token).
+    """
     sample_plan = by_sample.select(
         "job_id",
         "run_name",
@@ -201,12 +211,22 @@ def lane_merge_plan(by_sample: DataFrame, undetermined: DataFrame) -> DataFrame:
         )
     )
     plan = sample_plan.unionByName(und_plan)
+    if by_read:
+        keys = ["job_id", "run_name", "kind", "sample_id", "sample_name", "project", "base"]
+        per_file = plan.select(*keys, F.explode_outer("sources").alias("source"))
+        read = F.regexp_extract(F.substring_index(F.col("source"), "/", -1), READ_TOKEN_PATTERN, 1)
+        plan = (
+            per_file.withColumn("read", F.coalesce(read, F.lit("")))
+            .groupBy(*keys, "read")
+            .agg(F.array_sort(F.collect_list("source")).alias("sources"))
+        )
     target = F.when(
         F.size("sources") > 0,
         F.concat(F.col("base"), F.lit("/"), merge_target_name(F.col("sources")[0])),
     )
     return plan.select(
         "job_id", "run_name", "kind", "sample_id", "sample_name", "project",
+        *(["read"] if by_read else []),
         target.alias("target"), "sources",
     )
 

@@ -53,3 +53,25 @@ def test_write_job_logs_saves_both_files(spark, tmp_path):
         assert fh.read() == "err two\n"
     with open(os.path.join(written["j1"], "error.log"), encoding="utf-8") as fh:
         assert fh.read() == ""
+
+
+def test_lane_merge_plan_by_read_keeps_mates_apart(spark):
+    from seqdock.operators.catalog import lane_merge_plan
+
+    folder = "/o/fastqFiles/run1/proj/7"
+    files = [f"{folder}/liver_S1_L00{lane}_R{r}_001.fastq.gz" for lane in (1, 2) for r in (1, 2)]
+    by_sample = spark.createDataFrame(
+        [("j", "run1", "7", "liver", "proj", folder, files), ("j", "run1", "8", "lung", "proj", "/o/x", [])],
+        "job_id string, run_name string, sample_id string, sample_name string, project string, "
+        "folder string, files array<string>",
+    )
+    undetermined = spark.createDataFrame([], "job_id string, run_name string, root string, path string")
+    together = lane_merge_plan(by_sample, undetermined).collect()
+    apart = {r.read: r for r in lane_merge_plan(by_sample, undetermined, by_read=True).collect() if r.sample_id == "7"}
+    merged = [r for r in together if r.sample_id == "7"][0]
+    assert merged.target == f"{folder}/liver_S1_L_ALL_R1_001.fastq.gz" and len(merged.sources) == 4
+    assert set(apart) == {"R1", "R2"}
+    assert apart["R2"].target == f"{folder}/liver_S1_L_ALL_R2_001.fastq.gz"
+    assert apart["R2"].sources == sorted(f for f in files if "_R2_" in f)
+    empty = [r for r in lane_merge_plan(by_sample, undetermined, by_read=True).collect() if r.sample_id == "8"]
+    assert len(empty) == 1 and empty[0].target is None and empty[0].sources == []
