@@ -62,11 +62,14 @@ def select_sample_sheet(job_requests: DataFrame, meta_files: DataFrame) -> DataF
     return choose_sheets(job_requests, meta_files).select("job_id", "file_id", "name")
 
 
-def sheet_lines(chosen: DataFrame) -> DataFrame:
+def sheet_lines(chosen: DataFrame, lenient: bool = False) -> DataFrame:
     """Kept, trimmed lines of each sheet, tagged with their section.
 
     Lines of length one or less are dropped before trimming; markers must be
-    the whole trimmed line and only move forward.
+    the whole trimmed line and only move forward.  ``lenient`` also strips
+    trailing commas (spreadsheet padding) from every trimmed line, so a
+    ``[Data],`` marker starts the data section and ``76,,,,`` is a read length;
+    the default keeps the strict rules.
     """
     exploded = chosen.filter(F.col("content").isNotNull()).select(
         "job_id", F.posexplode(split_lines(F.col("content"))).alias("pos", "raw")
@@ -79,7 +82,9 @@ def sheet_lines(chosen: DataFrame) -> DataFrame:
         .select(
             "job_id",
             (F.col("pos") + 1).cast("int").alias("line_no"),
-            ctrl_trim(F.col("raw")).alias("line"),
+            (F.regexp_replace(ctrl_trim(F.col("raw")), r",+\z", "") if lenient else ctrl_trim(F.col("raw"))).alias(
+                "line"
+            ),
         )
         .withColumn("rank", rank)
     )

@@ -24,9 +24,10 @@ from seqdock.sources.tables import Tables
 
 
 class Facility:
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, lenient_sheets: bool = False):
         self.spark = spark
         self.tables = Tables(spark, tables_dir)
+        self.lenient_sheets = lenient_sheets
 
     @cached_property
     def jobs(self) -> DataFrame:
@@ -38,7 +39,7 @@ class Facility:
 
     @cached_property
     def sheet_lines(self) -> DataFrame:
-        return sheets.sheet_lines(self.chosen_sheets)
+        return sheets.sheet_lines(self.chosen_sheets, lenient=self.lenient_sheets)
 
     @cached_property
     def sample_rows(self) -> DataFrame:
