@@ -22,10 +22,10 @@ import shutil
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seqdock.session import local_path
+from seqdock.session import cut_lineage, local_path
 
 FILE_KEYS = ["job_id", "run_name", "sample_no", "read_label"]
 
@@ -70,6 +70,72 @@ def written_files(spark, out_dir: str) -> DataFrame:
     return listing.select(*FILE_KEYS, "path", F.col("length").alias("bytes"))
 
 
+def _move(source: str, target: str) -> bool:
+    """Move a written part file to its published name; a repeated move is a no-op."""
+    src, dst = local_path(source), local_path(target)
+    if not os.path.exists(src):
+        return os.path.exists(dst)
+    os.makedirs(os.path.dirname(dst) or ".", exist_ok=True)
+    os.replace(src, dst)
+    return True
+
+
+def publish_fastq(written: DataFrame, samples: DataFrame, jobs: DataFrame, root: str = "") -> DataFrame:
+    """Move written part files into each job's output tree under sample-sheet names.
+
+    A file of sample ``n`` lands in ``<output_dir>/fastqFiles/<run>/<project>/<id>/``
+    as ``<name>_S<k>_L_ALL_<read>_<chunk>.fastq.gz``, where ``k`` numbers the
+    job's samples in sheet order and ``chunk`` numbers the parts of one sample
+    and read (001, 002, ...); undetermined reads land in the run folder as
+    ``Undetermined_S0_...``.  With ``root`` set, output folders are placed
+    below it.  The moves run on the executors; the listing stays distributed.
+    """
+    base = local_path(root).rstrip("/")
+    numbered = samples.select(
+        "job_id", "sample_no", "sample_id", "sample_name", "project",
+        F.dense_rank().over(Window.partitionBy("job_id").orderBy("sample_no")).alias("s_index"),
+    )
+    chunk = F.row_number().over(Window.partitionBy(*FILE_KEYS).orderBy("path"))
+    files = (
+        written.join(numbered, ["job_id", "sample_no"], "left")
+        .join(jobs.select("job_id", "output_dir"), "job_id")
+        .withColumn("chunk", chunk)
+    )
+    undetermined = F.col("sample_no") == 0
+    run_folder = F.concat_ws("/", F.col("output_dir"), F.lit("fastqFiles"), F.col("run_name"))
+    folder = F.when(undetermined, run_folder).otherwise(
+        F.concat_ws("/", run_folder, F.nullif(F.col("project"), F.lit("")), F.nullif(F.col("sample_id"), F.lit("")))
+    )
+    name = F.concat(
+        F.when(undetermined, F.lit("Undetermined")).otherwise(F.col("sample_name")),
+        F.lit("_S"),
+        F.when(undetermined, F.lit(0)).otherwise(F.col("s_index")).cast("string"),
+        F.lit("_L_ALL_"),
+        F.col("read_label"),
+        F.lit("_"),
+        F.lpad(F.col("chunk").cast("string"), 3, "0"),
+        F.lit(".fastq.gz"),
+    )
+    target = F.concat(F.lit(base), F.concat(F.lit("/"), F.regexp_replace(folder, "^/+", ""))) if base else folder
+    plan = files.select(*FILE_KEYS, "path", "bytes", F.concat(target, F.lit("/"), name).alias("target"))
+    n = int(written.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            pdf = pdf.copy()
+            pdf["moved"] = [_move(p, t) for p, t in zip(pdf["path"], pdf["target"])]
+            yield pdf
+
+    schema = (
+        "job_id string, run_name string, sample_no int, read_label string, path string, bytes long, "
+        "target string, moved boolean"
+    )
+    # materialized once: the moves must run exactly once, and the listing they
+    # start from is gone afterwards
+    moved = cut_lineage(plan.repartition(n, "job_id", "run_name").mapInPandas(run, schema))
+    return moved.select(*FILE_KEYS, F.col("target").alias("path"), "bytes", "moved")
+
+
 def _concat(target: str, sources: list[str]) -> tuple[bool, int]:
     path = local_path(target)
     os.makedirs(os.path.dirname(path) or ".", exist_ok=True)

@@ -113,13 +113,14 @@ class Facility:
     def demux(self) -> DataFrame:
         return self.demuxed()
 
-    def convert(self, out_dir: str, runs: DataFrame | None = None) -> DataFrame:
+    def convert(self, out_dir: str, runs: DataFrame | None = None, publish_root: str | None = None) -> DataFrame:
         """Cut, assign and write reads of discovered runs of jobs without sheet problems.
 
         ``runs`` (job_id, run_name) limits the work, e.g. to the runs a resume
-        lists as still needing conversion.
+        lists as still needing conversion.  With ``publish_root`` the files
+        are moved into each job's output tree below that folder.
         """
-        from seqdock.operators.fastq_io import write_fastq
+        from seqdock.operators.fastq_io import publish_fastq, write_fastq
 
         issues = sheets.validate_sample_sheets(
             self.jobs, self.chosen_sheets, self.sample_rows, self.sheet_lines, self.tables.run_folders
@@ -128,7 +129,10 @@ class Facility:
         todo = self.runs if runs is None else runs.select("job_id", "run_name")
         wanted = todo.join(ready, "job_id", "left_semi")
         segmented = self.segmented.join(wanted, ["job_id", "run_name"], "left_semi")
-        return write_fastq(conversion.fastq_records(self.demuxed(segmented=segmented)), out_dir, self.run_sizes)
+        written = write_fastq(conversion.fastq_records(self.demuxed(segmented=segmented)), out_dir, self.run_sizes)
+        if publish_root is None:
+            return written
+        return publish_fastq(written, self.demux_samples, self.jobs, publish_root)
 
     @cached_property
     def run_sizes(self) -> DataFrame:

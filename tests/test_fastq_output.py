@@ -43,3 +43,26 @@ def test_write_fastq_round_trip(spark, medium_dir, tmp_path):
     for labels in by_task.values():
         if "R1" in labels and "R2" in labels:
             assert labels["R1"] == labels["R2"]
+
+
+def test_publish_moves_parts_into_output_trees(spark, medium_dir, tmp_path):
+    import re
+
+    from seqdock.operators.fastq_io import publish_fastq
+
+    fac = Facility(spark, medium_dir)
+    written = write_fastq(conversion.fastq_records(fac.demux), str(tmp_path / "fastq"), fac.run_sizes)
+    parts = sorted((r.job_id, r.run_name, r.sample_no, r.read_label, r.bytes) for r in written.collect())
+    root = tmp_path / "published"
+    published = publish_fastq(written, fac.demux_samples, fac.jobs, str(root)).collect()
+    assert all(r.moved for r in published)
+    assert sorted((r.job_id, r.run_name, r.sample_no, r.read_label, r.bytes) for r in published) == parts
+    outputs = {r.job_id: r.output_dir for r in fac.jobs.collect()}
+    pattern = re.compile(r".+_S\d+_L_ALL_[RI]\d+_\d{3}\.fastq\.gz")
+    for r in published:
+        assert os.path.getsize(r.path) == r.bytes
+        assert r.path.startswith(str(root) + "/" + outputs[r.job_id].lstrip("/") + "/fastqFiles/" + r.run_name + "/")
+        assert pattern.fullmatch(os.path.basename(r.path))
+        if r.sample_no == 0:
+            assert os.path.basename(r.path).startswith("Undetermined_S0_")
+    assert not any(n.endswith(".gz") for _, _, names in os.walk(tmp_path / "fastq") for n in names)
