@@ -2,7 +2,7 @@
 
 Jobs that store tables or keep streaming state write below the folder the
 cluster names in ``spark.checkpoint.dir``.  That folder must be shared storage
-on a cluster; only when it is unset (a local session, a test) do we create one.
+on a cluster; only a local session may leave it unset, and then gets a fresh one.
 """
 
 from __future__ import annotations
@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a fresh local folder if unset."""
+    """The session's checkpoint folder; a local session without one gets a fresh folder."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="seqdock-")
         sc.setCheckpointDir(current)
     elif not sc.getCheckpointDir():
@@ -38,6 +40,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and read it back.
+
+    Unlike a checkpoint, the files tell Spark the real size of the data, so it
+    can broadcast what is small and split what is skewed.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can open the path."""
     if path.startswith("file://"):
