@@ -21,17 +21,21 @@ ACCESS_KEY = r"AKIA[A-Z0-9]{14,}"
 HEX_RUN = r"[0-9a-f]{16,}"
 #: Strings that the Markov models judge.
 LONG_STRING = r"[A-Za-z0-9+/_=-]{20,}"
+#: Shorter ones teach how ordinary strings look, since there are many more of them.
+ORDINARY_STRING = r"[A-Za-z0-9+/_=-]{10,}"
 LEAST_VALUE = 12
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "random")
 #: Character codes that the models know: from + to z.
 FIRST_CODE, CODES = ord("+"), ord("z") - ord("+") + 1
-SMOOTHING = 0.5
+SMOOTHING, BACKOFF = 0.5, 200
 #: Mean log-likelihood ratio of a character from which on a string counts as random.
-LEAST_RATIO = 0.7
+LEAST_RATIO = 2.0
 MASK = "[SECRET]"
 
-NO_SPANS = F.expr("cast(array() as array<struct<start: bigint, kind: int, end: bigint>>)")
+
+def no_spans() -> Column:
+    return F.expr("cast(array() as array<struct<start: bigint, kind: int, end: bigint>>)")
 
 
 def pattern_spans(text: Column, pattern: str, kind: str, fits: Callable[[Column], Column] | None = None) -> Column:
@@ -52,8 +56,8 @@ def pattern_spans(text: Column, pattern: str, kind: str, fits: Callable[[Column]
         counts = part["match"].isNotNull() if fits is None else F.coalesce(fits(part["match"]), F.lit(False))
         return F.struct(end.alias("at"), F.when(counts, F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), NO_SPANS.alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(parts, start, step)["spans"]).otherwise(NO_SPANS)
+    start = F.struct(F.lit(0).cast("bigint").alias("at"), no_spans().alias("spans"))
+    return F.when(text.rlike(pattern), F.aggregate(parts, start, step)["spans"]).otherwise(no_spans())
 
 
 def base_spans(text: Column) -> Column:
@@ -88,12 +92,14 @@ def train(samples: DataFrame) -> list[float]:
         F.count_if("is_random").alias("random"), F.count_if(~F.col("is_random")).alias("ordinary")
     )
     seen = {r["pair"]: (r["random"], r["ordinary"]) for r in counts.collect()}
-    ratios = []
-    for first in range(CODES):
-        row = [seen.get(first * CODES + second, (0, 0)) for second in range(CODES)]
-        random, ordinary = (sum(r[i] for r in row) + SMOOTHING * CODES for i in (0, 1))
-        ratios += [math.log((r + SMOOTHING) / random * ordinary / (o + SMOOTHING)) for r, o in row]
-    return ratios
+    chains = []
+    for sort in (0, 1):
+        n = [[seen.get(a * CODES + b, (0, 0))[sort] for b in range(CODES)] for a in range(CODES)]
+        follows = [sum(row[b] for row in n) + SMOOTHING for b in range(CODES)]
+        # What seldom follows anything is also unlikely after a character that has been seen little.
+        alone = [f / sum(follows) for f in follows]
+        chains.append([(n[a][b] + BACKOFF * alone[b]) / (sum(n[a]) + BACKOFF) for a in range(CODES) for b in range(CODES)])
+    return [math.log(random / ordinary) for random, ordinary in zip(*chains)]
 
 
 def looks_random(value: Column, model: list[float]) -> Column:
@@ -110,12 +116,13 @@ def labelled_strings(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Samples from the texts themselves: ``value`` and ``is_random``.
 
     Digests of texts, in hexadecimal and in Base64, are random strings of the
-    two usual alphabets. Long strings outside the fixed patterns are ordinary.
+    two usual alphabets. Strings outside the fixed patterns are ordinary, unless
+    digits stand between their letters, as they do in secrets still to be found.
     """
     text = whole_text(text_col)
     digest = F.sha2(text.cast("binary"), 256)
-    ordinary = F.regexp_extract_all(F.regexp_replace(text, ASSIGNMENT, " "), F.lit(LONG_STRING), F.lit(0))
-    ordinary = F.filter(ordinary, lambda v: ~v.rlike(f"{ACCESS_KEY}|{HEX_RUN}"))
+    ordinary = F.regexp_extract_all(F.regexp_replace(text, ASSIGNMENT, " "), F.lit(ORDINARY_STRING), F.lit(0))
+    ordinary = F.filter(ordinary, lambda v: ~v.rlike(f"{ACCESS_KEY}|{HEX_RUN}|[A-Za-z][0-9]+[A-Za-z]"))
     sorts = F.concat(
         F.transform(ordinary, lambda v: F.struct(v.alias("value"), F.lit(False).alias("is_random"))),
         F.transform(F.array(digest, F.base64(F.unhex(digest))), lambda v: F.struct(v.alias("value"), F.lit(True).alias("is_random"))),
@@ -185,14 +192,14 @@ def masked(text: Column, spans: Column) -> Column:
     return F.aggregate(spans, start, step, end)
 
 
-def mask_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def mask_secrets(docs: DataFrame, text_col: str = "text", model: list[float] | None = None) -> DataFrame:
     """``docs`` with each secret in the text replaced by a mark.
 
     Every row stays, and texts without secrets are unchanged, null ones included.
-    ``n_chars``, where there is such a column, counts the new text.
+    ``n_chars``, where there is such a column, counts the new text. Without a
+    ``model``, one is trained on these texts.
     """
-    ratios = train(labelled_strings(docs, text_col))
-    spans = all_spans(F.col(text_col), ratios)
+    spans = all_spans(F.col(text_col), model or train(labelled_strings(docs, text_col)))
     masks = docs.select("*", F.struct(spans.alias("spans")).alias("_secrets"))
     found = F.size("_secrets.spans") > 0
     clean = masks.withColumn(text_col, F.when(found, masked(F.col(text_col), F.col("_secrets.spans"))).otherwise(F.col(text_col)))
