@@ -185,7 +185,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", (fold("doc_id", HELD_OUT_FOLDS) == 0).alias("held_out"), "lang_pred", "score")
 
 
-def keep_known_languages(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
+def keep_known_languages(docs: DataFrame, least_score: float = 0.3) -> DataFrame:
     """``docs`` without those whose language can't be told, all columns unchanged."""
     found = identify(docs, train(docs))
     unclear = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < least_score)
