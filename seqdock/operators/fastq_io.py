@@ -74,7 +74,9 @@ def _move(source: str, target: str) -> bool:
     """Move a written part file to its published name; a repeated move is a no-op."""
     src, dst = local_path(source), local_path(target)
     if not os.path.exists(src):
-        return os.path.exists(dst)
+        if not os.path.exists(dst):
+            raise FileNotFoundError(f"neither {source} nor {target} can be opened as a file")
+        return True
     os.makedirs(os.path.dirname(dst) or ".", exist_ok=True)
     os.replace(src, dst)
     return True
@@ -101,13 +103,15 @@ def publish_fastq(written: DataFrame, samples: DataFrame, jobs: DataFrame, root:
         .join(jobs.select("job_id", "output_dir"), "job_id")
         .withColumn("chunk", chunk)
     )
+    # Names come from sheets: none may leave its folder or be empty.
+    safe = lambda name: F.nullif(F.regexp_replace(F.trim(name), r"/|^\.+$", "_"), F.lit(""))
     undetermined = F.col("sample_no") == 0
     run_folder = F.concat_ws("/", F.col("output_dir"), F.lit("fastqFiles"), F.col("run_name"))
     folder = F.when(undetermined, run_folder).otherwise(
-        F.concat_ws("/", run_folder, F.nullif(F.col("project"), F.lit("")), F.nullif(F.col("sample_id"), F.lit("")))
+        F.concat_ws("/", run_folder, safe("project"), safe("sample_id"))
     )
     name = F.concat(
-        F.when(undetermined, F.lit("Undetermined")).otherwise(F.col("sample_name")),
+        F.when(undetermined, F.lit("Undetermined")).otherwise(F.coalesce(safe("sample_name"), safe("sample_id"), F.concat(F.lit("sample"), "sample_no"))),
         F.lit("_S"),
         F.when(undetermined, F.lit(0)).otherwise(F.col("s_index")).cast("string"),
         F.lit("_L_ALL_"),

@@ -4,11 +4,10 @@ Many jobs start from the same derived tables (the chosen sheet of each job, its
 lines and samples, the effective options).  ``Facility`` builds each of them
 once per call as a lazy DataFrame so the plans stay declarative.
 
-The parsed sample rows and the barcode lookup (every key within the mismatch
-budget of every barcode, the largest table the clusters are joined with) are
-checkpointed once: the clusters plan then reads them as plain files with known
-sizes instead of re-parsing every sheet in each branch, and Spark broadcasts
-the lookup only when its measured size is under the broadcast threshold.
+The parsed sample rows are checkpointed once. Run layouts, demultiplexing options
+and the barcode lookup (every key within the mismatch budget of every barcode) are
+written once and read back, so their size is known: small ones are broadcast, and
+clusters then meet them without a shuffle.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqdock.operators import catalog, conversion, jobs, sheets
-from seqdock.session import cut_lineage
+from seqdock.session import cut_lineage, lookup_table
 from seqdock.sources.tables import Tables
 
 
@@ -88,7 +87,7 @@ class Facility:
     @cached_property
     def layouts(self) -> DataFrame:
         lengths = conversion.first_barcode_lengths(self.sample_rows)
-        return conversion.run_layouts(self.jobs, self.tables.run_folders, self.options, lengths)
+        return lookup_table(conversion.run_layouts(self.jobs, self.tables.run_folders, self.options, lengths), "run-layouts")
 
     @cached_property
     def segmented(self) -> DataFrame:
@@ -103,8 +102,8 @@ class Facility:
         levels = self.levels
         if fixed_level is not None:
             levels = levels.select("job_id", F.lit(fixed_level).alias("m"))
-        jobs = conversion.demux_jobs(self.demux_samples, levels)
-        lookup = cut_lineage(conversion.barcode_lookup(self.demux_samples, jobs))
+        jobs = lookup_table(conversion.demux_jobs(self.demux_samples, levels), "demux-jobs")
+        lookup = lookup_table(conversion.barcode_lookup(self.demux_samples, jobs), "barcode-lookup")
         return conversion.demultiplex(
             self.segmented if segmented is None else segmented, jobs, lookup, conversion.length_slots(jobs)
         )

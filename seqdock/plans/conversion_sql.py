@@ -326,9 +326,7 @@ per AS (
            100.0 * count(*) FILTER (WHERE q >= 30) / count(*) AS q30_pct
     FROM calls GROUP BY ALL
 )
-SELECT d.job_id, d.run_name, d.sample_no, coalesce(p.bases, 0)::BIGINT AS bases, p.mean_quality, p.q30_pct
-FROM (SELECT DISTINCT job_id, run_name, sample_no FROM demux) d
-LEFT JOIN per p USING (job_id, run_name, sample_no)
+SELECT job_id, run_name, sample_no, bases, mean_quality, q30_pct FROM per
 """
 
 ADAPTER_CONTENT = f"""

@@ -12,6 +12,10 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Largest stored table, by the size of its files, that is sent to every executor.
+BROADCAST_BYTES = 32 << 20
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -51,6 +55,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def lookup_table(df: DataFrame, name: str) -> DataFrame:
+    """Store a table that large ones are joined with, and broadcast it if its files are small.
+
+    A larger one is joined as usual, by a shuffle.
+    """
+    table = stored(df, name)
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can open the path."""
     if path.startswith("file://"):
