@@ -9,7 +9,7 @@ by the identifying columns before counting.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqdock.functions.time import utc_date
@@ -232,34 +232,46 @@ def lane_merge_plan(by_sample: DataFrame, undetermined: DataFrame, by_read: bool
 
 
 def merge_report(plan: DataFrame, entries: DataFrame) -> DataFrame:
-    """Per target: sources, total bytes and whether it can be written.
+    """The plan with each target's source bytes and whether it may be written.
 
-    A target fails when it already exists in the listing; targets of several
-    plans (same folder, same first file) are merged into one row.
+    ``status`` is false without sources, when the target is already listed, and
+    when an earlier row (by job, run, kind and sample) has the same target.
     """
-    sizes = entries.filter(~F.col("is_dir")).select(
-        F.col("path").alias("source"), F.coalesce("size", F.lit(0)).alias("bytes")
-    ).dropDuplicates(["source"])
-    per_source = (
-        plan.filter(F.col("target").isNotNull())
-        .select("job_id", "run_name", "target", F.explode("sources").alias("source"))
-        .distinct()
+    sizes = entries.filter(~F.col("is_dir")).groupBy(F.col("path").alias("source")).agg(F.max("size").alias("size"))
+    rows = (
+        plan.withColumn("source", F.explode_outer("sources"))
         .join(sizes, "source", "left")
+        .groupBy(*plan.columns)
+        .agg(F.coalesce(F.sum("size"), F.lit(0)).cast("long").alias("bytes"))
     )
-    existing = entries.select(F.col("path").alias("target")).distinct()
-    report = per_source.groupBy("job_id", "run_name", "target").agg(
-        F.array_sort(F.collect_list("source")).alias("sources"),
-        F.sum(F.coalesce("bytes", F.lit(0))).cast("long").alias("bytes"),
+    listed = entries.select(F.col("path").alias("target")).distinct().withColumn("listed", F.lit(True))
+    # Rows without a target never compete, so they are spread by job.
+    contest = Window.partitionBy("target", F.when(F.col("target").isNull(), F.col("job_id")))
+    order = ["job_id", "run_name", "kind", "project", "sample_id", "sample_name"]
+    first = F.row_number().over(contest.orderBy(*(F.col(c).asc_nulls_first() for c in order))) == 1
+    return rows.join(listed, "target", "left").select(
+        *plan.columns, "bytes", (F.col("target").isNotNull() & F.col("listed").isNull() & first).alias("status")
     )
-    taken = existing.join(report.select("target"), "target", "left_semi").withColumn("taken", F.lit(True))
-    return report.join(taken, "target", "left").select(
-        "job_id",
-        "run_name",
-        "target",
-        "sources",
-        "bytes",
-        ((F.size("sources") > 0) & F.col("taken").isNull()).alias("status"),
+
+
+def pair_read_files(by_sample: DataFrame) -> DataFrame:
+    """Each sample's R1 and R2 files side by side; files of other reads are left out.
+
+    ``complete`` is false without an R1 file, and without an R2 file where the run has any.
+    """
+    mate = r"_R([12])_([0-9]+\.fastq\.gz)\z"
+    name = F.substring_index("path", "/", -1)
+    keys = ["job_id", "run_name", "sample_id", "sample_name", "project"]
+    files = by_sample.select(*keys, F.explode("files").alias("path")).withColumn("read", F.regexp_extract(name, mate, 1))
+    path_of = lambda read: F.max(F.when(F.col("read") == read, F.col("path")))
+    pairs = (
+        files.filter("read != ''")
+        .groupBy(*keys, F.regexp_replace(name, mate, "_$2").alias("unit"))
+        .agg(path_of("1").alias("fastq_1"), path_of("2").alias("fastq_2"))
     )
+    paired_run = F.max(F.col("fastq_2").isNotNull()).over(Window.partitionBy("job_id", "run_name"))
+    complete = F.col("fastq_1").isNotNull() & (F.col("fastq_2").isNotNull() | ~paired_run)
+    return pairs.withColumn("complete", complete)
 
 
 def samples_missing_outputs(

@@ -12,13 +12,15 @@ sample and read.  Lanes are not part of the file key, so lanes are merged.
 
 ``concat_targets`` performs planned lane merges on the executors: each target
 is the byte concatenation of its sources (gzip members concatenate into a
-valid gzip file), created exclusively so an existing target is never replaced.
+valid gzip file), and an existing target is never replaced.
 """
 
 from __future__ import annotations
 
+import filecmp
 import os
 import shutil
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -60,9 +62,11 @@ def write_fastq(
 
 def written_files(spark, out_dir: str) -> DataFrame:
     """Files below ``out_dir`` (path and bytes) with their partition columns."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz")
+    if files.load(out_dir).select("path").isEmpty():  # without files there are no partition columns
+        return spark.createDataFrame([], "job_id string, run_name string, sample_no int, read_label string, path string, bytes long")
     listing = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.gz")
+        files
         .schema("path string, modificationTime timestamp, length long, content binary, "
                 "job_id string, run_name string, sample_no int, read_label string")
         .load(out_dir)
@@ -141,27 +145,36 @@ def publish_fastq(written: DataFrame, samples: DataFrame, jobs: DataFrame, root:
 
 
 def _concat(target: str, sources: list[str]) -> tuple[bool, int]:
+    """Write a target next to its place, then link it there, which fails if something has that name.
+
+    A task that runs again finds its own earlier target, with the same bytes, and is content.
+    """
     path = local_path(target)
     os.makedirs(os.path.dirname(path) or ".", exist_ok=True)
+    part = f"{path}.part-{uuid.uuid4().hex}"
     try:
-        out = open(path, "xb")
-    except FileExistsError:
-        return False, 0
-    written = 0
-    try:
-        with out:
+        with open(part, "xb") as out:
             for src in sources:
                 with open(local_path(src), "rb") as fh:
                     shutil.copyfileobj(fh, out, 1 << 20)
-                written += os.path.getsize(local_path(src))
-    except OSError:
-        os.remove(path)
+        size = os.path.getsize(part)
+        try:
+            os.link(part, path)
+        except FileExistsError:
+            return (True, size) if filecmp.cmp(part, path, shallow=False) else (False, 0)
+        return True, size
+    except FileNotFoundError:
         return False, 0
-    return True, written
+    finally:
+        if os.path.exists(part):
+            os.remove(part)
 
 
 def concat_targets(report: DataFrame) -> DataFrame:
-    """Write every target whose status is true; report (target, written, bytes)."""
+    """Write every target whose status is true; report (target, written, bytes).
+
+    A target whose sources can't all be found isn't written.
+    """
     todo = report.filter(F.col("status")).select("target", "sources")
     n = int(report.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -1,8 +1,8 @@
 """Learned run and tile quality models (Spark ML).
 
 ``run_failure_model`` predicts whether a run's conversion fails from its run
-description, its instrument and a summary of its base calls.  Outcome events
-give the labels only; they never feed the features.
+description, its instrument, a summary of its base calls and the sequencer's
+tile metrics.  Outcome events give the labels only; they never feed the features.
 
 ``tile_anomaly_model`` learns what normal tiles look like (quality, Q30 share,
 no-calls, filter pass rate, density), each relative to the other tiles of the
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from seqdock.functions.time import hours_between
 from seqdock.operators.jobs import run_outcomes
 from seqdock.operators.quality import q30_count, quality_sum
+from seqdock.session import stored
 from seqdock.sources.tables import distinct_events
 
 # Features of the failure model: few and coarse, since failures are rare and
@@ -34,6 +35,7 @@ RUN_CATEGORIES = ["model", "site"]
 RUN_NUMBERS = [
     "lanes", "tiles_per_lane", "reads", "index_reads", "no_structure", "not_completed",
     "short_share", "pf_share", "mean_quality", "n_share",
+    "missing_files", "tiles_with_gaps", "tile_quality", "focus",
 ]
 
 
@@ -47,8 +49,21 @@ def run_labels(run_events: DataFrame) -> DataFrame:
     return outcomes.groupBy("run_name").agg(F.max((~F.col("success")).cast("double")).alias("failed"))
 
 
-def run_features(run_folders: DataFrame, instruments: DataFrame, clusters: DataFrame) -> DataFrame:
-    """One row per run folder: description, instrument and base-call summary."""
+def tile_summary(tile_metrics: DataFrame) -> DataFrame:
+    """Per run: missing base-call files (as a logarithm), how many tiles lack some, quality and focus."""
+    quality = F.aggregate("quality", F.lit(0.0), lambda total, q: total + q) / F.size("quality")
+    return tile_metrics.groupBy("run_name").agg(
+        F.log1p(F.sum("missing_cycles")).alias("missing_files"),
+        F.avg((F.col("missing_cycles") > 0).cast("double")).alias("tiles_with_gaps"),
+        F.avg(quality).alias("tile_quality"),
+        F.avg("focus").alias("focus"),
+    )
+
+
+def run_features(
+    run_folders: DataFrame, instruments: DataFrame, clusters: DataFrame, tile_metrics: DataFrame
+) -> DataFrame:
+    """One row per run folder: description, instrument, and summaries of base calls and tiles."""
     total = F.aggregate("read_cycles", F.lit(0).cast("long"), lambda a, c: a + c)
     runs = run_folders.join(instruments.select("instrument", "model", "site", "installed_at"), "instrument", "left")
     described = runs.select(
@@ -72,18 +87,19 @@ def run_features(run_folders: DataFrame, instruments: DataFrame, clusters: DataF
         (F.sum(quality_sum(F.col("quals"))) / F.sum(F.length("quals"))).alias("mean_quality"),
         (F.sum(_n_count(F.col("bases"))) / F.sum(F.length("bases"))).alias("n_share"),
     )
-    return described.join(calls, "run_name", "left")
+    return described.join(calls, "run_name", "left").join(tile_summary(tile_metrics), "run_name", "left")
 
 
 def run_failure_model(
-    run_folders: DataFrame, instruments: DataFrame, clusters: DataFrame, run_events: DataFrame
+    run_folders: DataFrame, instruments: DataFrame, clusters: DataFrame, tile_metrics: DataFrame, run_events: DataFrame
 ) -> DataFrame:
     """p_fail for every labelled held-out run (flowcell ending in a digit).
 
     Trains a regularized logistic regression on labelled runs whose flowcell
     ends in a letter.
     """
-    data = run_features(run_folders, instruments, clusters).join(run_labels(run_events), "run_name")
+    features = run_features(run_folders, instruments, clusters, tile_metrics)
+    data = stored(features.join(run_labels(run_events), "run_name"), "run-features")
     is_train = F.col("flowcell").rlike("[A-Za-z]$")
     held_out = F.col("flowcell").rlike("[0-9]$")
     train = data.filter(is_train)
@@ -142,7 +158,7 @@ def tile_anomaly_model(
     when its score is more than ``cutoff_sd`` standard deviations above the
     mean score.  Runs with a single tile have all z-scores 0.
     """
-    tiles = tile_features(clusters)
+    tiles = stored(tile_features(clusters), "tile-features")
     zcols = [f"{c}_z" for c in TILE_NUMBERS]
     prepared = tiles.na.fill(0.0, subset=zcols)
     assembled = VectorAssembler(inputCols=zcols, outputCol="features").transform(prepared)

@@ -132,19 +132,17 @@ SELECT job_id, run_name, kind, sample_id, sample_name, project, target, sources
 
 MERGE_LANE_FILES = f"""
 WITH {CATALOG_CTE},
-per_source AS (
-    SELECT DISTINCT job_id, run_name, target, unnest(sources) AS source FROM plan WHERE target IS NOT NULL
-),
-sizes AS (SELECT path, any_value(coalesce(size, 0)) AS bytes FROM listed_files GROUP BY path),
-report AS (
-    SELECT p.job_id, p.run_name, p.target, list_sort(list(p.source)) AS sources,
-           sum(coalesce(s.bytes, 0))::BIGINT AS bytes
-    FROM per_source p LEFT JOIN sizes s ON s.path = p.source
-    GROUP BY p.job_id, p.run_name, p.target
+sizes AS (SELECT path, max(coalesce(size, 0)) AS bytes FROM listed_files GROUP BY path),
+ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY target ORDER BY job_id NULLS FIRST, run_name NULLS FIRST, kind NULLS FIRST, project NULLS FIRST,
+                                     sample_id NULLS FIRST, sample_name NULLS FIRST) AS place
+    FROM plan
 )
-SELECT job_id, run_name, target, sources, bytes,
-       len(sources) > 0 AND target NOT IN (SELECT path FROM file_entries) AS status
-FROM report
+SELECT job_id, run_name, kind, sample_id, sample_name, project, target, sources,
+       coalesce((SELECT sum(s.bytes) FROM sizes s WHERE list_contains(ranked.sources, s.path)), 0)::BIGINT AS bytes,
+       target IS NOT NULL AND place = 1 AND target NOT IN (SELECT path FROM file_entries) AS status
+FROM ranked
 """
 
 SAMPLES_MISSING_OUTPUTS = f"""
@@ -194,3 +192,23 @@ kept AS (
 SELECT project, month, count(*) AS files, sum(coalesce(size, 0))::BIGINT AS bytes
 FROM kept GROUP BY ROLLUP (project, month)
 """
+
+PAIR_READ_FILES = f"""
+WITH {CATALOG_CTE},
+files AS (
+    SELECT job_id, run_name, sample_id, sample_name, project, unnest(files) AS path FROM by_sample_files
+),
+mates AS (
+    SELECT *, regexp_extract(path, '_R([12])_[0-9]+\\.fastq\\.gz$', 1) AS read,
+           regexp_replace(regexp_extract(path, '[^/]*$'), '_R[12]_([0-9]+\\.fastq\\.gz)$', '_\\1') AS unit
+    FROM files
+),
+pairs AS (
+    SELECT job_id, run_name, sample_id, sample_name, project, unit,
+           max(path) FILTER (WHERE read = '1') AS fastq_1, max(path) FILTER (WHERE read = '2') AS fastq_2
+    FROM mates WHERE read <> '' GROUP BY ALL
+)
+SELECT *, fastq_1 IS NOT NULL
+          AND (fastq_2 IS NOT NULL OR count(fastq_2) OVER (PARTITION BY job_id, run_name) = 0) AS complete
+FROM pairs
+"""

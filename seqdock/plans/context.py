@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqdock.operators import catalog, conversion, jobs, sheets
+from seqdock.operators.fastq_io import publish_fastq, write_fastq
 from seqdock.session import cut_lineage, lookup_table
 from seqdock.sources.tables import Tables
 
@@ -112,26 +113,35 @@ class Facility:
     def demux(self) -> DataFrame:
         return self.demuxed()
 
-    def convert(self, out_dir: str, runs: DataFrame | None = None, publish_root: str | None = None) -> DataFrame:
-        """Cut, assign and write reads of discovered runs of jobs without sheet problems.
-
-        ``runs`` (job_id, run_name) limits the work, e.g. to the runs a resume
-        lists as still needing conversion.  With ``publish_root`` the files
-        are moved into each job's output tree below that folder.
+    def convert(
+        self, out_dir: str, runs: DataFrame | None = None, publish_root: str | None = None, hold_back: bool = True
+    ) -> DataFrame:
+        """Cut, assign and write the reads of every discovered run of a raw job.
+
+        Returns a row for each written file, and one for each run without any.
+        ``status`` is ``converted``, ``held_back`` (the job's sheet has the listed
+        ``issues``) or ``no_reads`` (no cluster gives a record). Without
+        ``hold_back``, jobs with issues are converted too. ``runs`` (job_id,
+        run_name) limits the work, e.g. to those that a resume lists. With
+        ``publish_root`` files move into each job's output tree below that folder.
         """
-        from seqdock.operators.fastq_io import publish_fastq, write_fastq
-
         issues = sheets.validate_sample_sheets(
             self.jobs, self.chosen_sheets, self.sample_rows, self.sheet_lines, self.tables.run_folders
+        ).groupBy("job_id").agg(F.array_sort(F.collect_set("issue")).alias("issues"))
+        todo = jobs.raw_runs(self.jobs, self.runs) if runs is None else runs
+        todo = todo.select("job_id", "run_name").distinct().join(issues, "job_id", "left").withColumn(
+            "held_back", F.lit(hold_back) & F.col("issues").isNotNull()
+        )
+        todo = lookup_table(todo, "runs-to-convert")
+        segmented = self.segmented.join(todo.filter("not held_back"), ["job_id", "run_name"], "left_semi")
+        files = write_fastq(conversion.fastq_records(self.demuxed(segmented=segmented)), out_dir, self.run_sizes)
+        if publish_root is not None:
+            files = publish_fastq(files, self.demux_samples, self.jobs, publish_root)
+        status = F.when(F.col("held_back"), "held_back").when(F.col("path").isNull(), "no_reads").otherwise("converted")
+        return todo.join(files, ["job_id", "run_name"], "left").select(
+            "job_id", "run_name", status.alias("status"), F.coalesce("issues", F.array().cast("array<string>")).alias("issues"),
+            "sample_no", "read_label", "path", "bytes",
         )
-        ready = sheets.jobs_ready(self.jobs, issues).select("job_id")
-        todo = self.runs if runs is None else runs.select("job_id", "run_name")
-        wanted = todo.join(ready, "job_id", "left_semi")
-        segmented = self.segmented.join(wanted, ["job_id", "run_name"], "left_semi")
-        written = write_fastq(conversion.fastq_records(self.demuxed(segmented=segmented)), out_dir, self.run_sizes)
-        if publish_root is None:
-            return written
-        return publish_fastq(written, self.demux_samples, self.jobs, publish_root)
 
     @cached_property
     def run_sizes(self) -> DataFrame:

@@ -421,3 +421,85 @@ SELECT n.run_name, n.barcode, f.family, n.clusters,
        sum(n.clusters) OVER (PARTITION BY n.run_name, f.family) AS family_clusters
 FROM nodes n JOIN families f USING (run_name, barcode)
 """
+
+FIND_SWAPPED_SHEETS = f"""
+WITH {SAMPLE_ROWS_CTE},
+barcodes AS (SELECT DISTINCT job_id, value AS barcode FROM sample_cells WHERE name = 'index' AND value <> ''),
+counted AS (
+    SELECT c.cluster_id, c.run_name, r.job_id,
+           substr(c.bases, 1 + coalesce(list_sum(r.read_cycles[1:list_position(r.index_read, true) - 1]), 0)::INTEGER,
+                  r.read_cycles[list_position(r.index_read, true)]) AS idx
+    FROM clusters c JOIN run_folders r USING (run_name)
+    WHERE c.passed_filter IS NOT false AND r.read_cycles IS NOT NULL AND list_contains(r.index_read, true)
+),
+fits AS (
+    SELECT c.run_name, c.job_id, b.job_id AS sheet, count(DISTINCT c.cluster_id) AS n
+    FROM counted c JOIN barcodes b ON starts_with(c.idx, b.barcode) GROUP BY ALL
+),
+totals AS (SELECT run_name, job_id, count(*) AS clusters FROM counted GROUP BY ALL),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY run_name ORDER BY n DESC, sheet) AS place FROM fits WHERE sheet <> job_id
+)
+SELECT t.run_name, t.job_id, t.clusters, coalesce(o.n, 0) AS own_fit, b.sheet AS best_job_id, coalesce(b.n, 0) AS best_fit,
+       coalesce(b.n, 0) > coalesce(o.n, 0) AND 2 * coalesce(b.n, 0) > t.clusters AS suspect
+FROM totals t
+LEFT JOIN fits o ON o.run_name = t.run_name AND o.sheet = t.job_id
+LEFT JOIN ranked b ON b.run_name = t.run_name AND b.place = 1
+"""
+
+INDEX_CARRYOVER = f"""
+WITH {DEMUX_CTE},
+previous AS (
+    SELECT r.run_name, arg_max(p.run_name, (p.started_at, p.run_name)) AS previous_run,
+           arg_max(p.job_id, (p.started_at, p.run_name)) AS previous_job
+    FROM run_folders r JOIN run_folders p ON p.instrument = r.instrument AND p.started_at < r.started_at
+    GROUP BY r.run_name
+),
+judged AS (
+    SELECT d.run_name, p.previous_run, EXISTS (
+        SELECT 1 FROM dsamples s WHERE s.job_id = p.previous_job AND s.bc1 <> '' AND starts_with(coalesce(d.idx[1], ''), s.bc1)
+            AND (s.bc2 = '' OR d.idx[2] IS NULL OR starts_with(d.idx[2], s.bc2))) AS carried
+    FROM demux d JOIN previous p USING (run_name) WHERE d.sample_no = 0
+)
+SELECT run_name, previous_run, count(*) AS undetermined, count(*) FILTER (WHERE carried) AS carried,
+       100.0 * count(*) FILTER (WHERE carried) / count(*) AS carried_pct
+FROM judged GROUP BY run_name, previous_run
+"""
+
+TRIM_ADAPTERS = ADAPTER_CONTENT[: ADAPTER_CONTENT.index("SELECT r.job_id, r.run_name")].rstrip() + """,
+named AS (
+    SELECT r.*, g.cluster_id, g.qual,
+           CASE WHEN r.ordinal = 1 THEN a.a1 WHEN coalesce(a.a2, '') <> '' THEN a.a2 ELSE a.a1 END AS adapter
+    FROM (SELECT d.cluster_id, d.job_id, d.run_name, d.sample_no, g.read_no, g.seq,
+                 row_number() OVER (PARTITION BY d.cluster_id ORDER BY g.read_no) AS ordinal
+          FROM demux d JOIN segments g ON g.cluster_id = d.cluster_id AND g.kind = 'read') r
+    JOIN segments g ON g.cluster_id = r.cluster_id AND g.read_no = r.read_no
+    JOIN adapters a ON a.job_id = r.job_id AND coalesce(a.a1, '') <> ''
+),
+starts AS (
+    SELECT *, list_min(list_filter(range(1, length(seq) + 1), lambda p:
+        least(length(seq) - p + 1, length(adapter)) >= 3
+        AND substr(seq, p::INTEGER, length(adapter)::INTEGER) = left(adapter, (length(seq) - p + 1)::INTEGER))) AS cut
+    FROM named
+)
+SELECT cluster_id, job_id, run_name, sample_no, read_no::INTEGER AS read_no,
+       CASE WHEN cut IS NULL THEN seq ELSE left(seq, (cut - 1)::INTEGER) END AS seq,
+       CASE WHEN cut IS NULL THEN qual ELSE left(qual, (cut - 1)::INTEGER) END AS qual,
+       coalesce(length(seq) - cut + 1, 0)::INTEGER AS trimmed
+FROM starts
+"""
+
+CONVERT_SHEETLESS_RUNS = FASTQ_RECORDS[: FASTQ_RECORDS.index("SELECT d.cluster_id")].rstrip() + """,
+runs_to_convert AS (
+    SELECT r.job_id, r.run_name, j.output_dir FROM run_folders r JOIN job_requests j USING (job_id)
+    WHERE j.source_kind = 'raw' AND r.job_id NOT IN (SELECT job_id FROM chosen WHERE file_id IS NOT NULL)
+),
+counts AS (
+    SELECT d.run_name, 'R' || g.n AS read_label, count(*) AS reads, sum(length(g.seq)) AS bases
+    FROM demux d JOIN numbered g ON g.cluster_id = d.cluster_id AND g.qual IS NOT NULL AND g.kind = 'read' GROUP BY ALL
+)
+SELECT r.job_id, r.run_name, c.read_label,
+       r.output_dir || '/fastqFiles/' || r.run_name || '/Undetermined_S0_' || c.read_label || '_001.fastq.gz' AS path,
+       coalesce(c.reads, 0) AS reads, coalesce(c.bases, 0)::BIGINT AS bases
+FROM runs_to_convert r LEFT JOIN counts c USING (run_name)
+"""

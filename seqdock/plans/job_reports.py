@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seqdock.operators import jobs
+from seqdock.operators import failures, jobs
+from seqdock.operators.logs import write_job_logs
 from seqdock.plans.context import Facility
+from seqdock.session import stored, work_path
 from seqdock.sources.tables import distinct_events
 
 
@@ -28,29 +30,40 @@ def job_artifacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.job_artifacts(fac.status, fac.runs)
 
 
-def job_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    fac = Facility(spark, tables_dir)
-    return jobs.job_logs(fac.status, fac.runs, fac.counted_events)
+def job_logs(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    """Output and error log of every finished job, also saved into its output folder.
+
+    Output folders lie below ``output_root`` (``""``: where the jobs say), by
+    default a fresh folder in the shared work folder.
+    """
+    return _saved_logs(Facility(spark, tables_dir), output_root)
 
 
-def finalize_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Close finished jobs and save their output and error logs.
+def _saved_logs(fac: Facility, output_root: str | None) -> DataFrame:
+    logs = stored(jobs.job_logs(fac.status, fac.runs, fac.counted_events), "finished-job-logs")
+    write_job_logs(logs, fac.jobs, work_path(fac.spark, "job-logs") if output_root is None else output_root)
+    return logs
 
-    Logs are written below the shared work folder, mirroring each job's output
-    folder; :func:`seqdock.operators.logs.write_job_logs` takes any root.
-    """
-    from seqdock.operators.logs import write_job_logs
-    from seqdock.session import work_path
 
+def finalize_jobs(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    """Close finished jobs and save their logs as :func:`job_logs` does."""
     fac = Facility(spark, tables_dir)
-    logs = jobs.job_logs(fac.status, fac.runs, fac.counted_events)
-    write_job_logs(logs, fac.jobs, work_path(spark, "job-logs"))
+    _saved_logs(fac, output_root)
     return jobs.finalize_jobs(fac.status, fac.runs)
 
 
-def resume_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+def resume_conversion(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    """Runs that still need converting.
+
+    With ``output_root``, those runs, and no others, are converted again into
+    their jobs' output folders below it.
+    """
     fac = Facility(spark, tables_dir)
-    return jobs.resume_conversion(fac.jobs, fac.runs, fac.tables.run_events)
+    todo = jobs.resume_conversion(fac.jobs, fac.runs, fac.tables.run_events)
+    if output_root is not None:
+        todo = stored(todo, "runs-to-resume")
+        fac.convert(work_path(spark, "resume"), runs=todo, publish_root=output_root)
+    return todo
 
 
 def job_turnaround(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,6 +71,11 @@ def job_turnaround(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.job_turnaround(fac.jobs, fac.status, fac.counted_events)
 
 
+def explain_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Message patterns in the logs of failed conversions."""
+    return failures.explain_failures(distinct_events(Facility(spark, tables_dir).tables.run_events))
+
+
 def run_failure_rate_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
     fac = Facility(spark, tables_dir)
     return jobs.run_failure_rate_weekly(

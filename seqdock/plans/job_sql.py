@@ -226,3 +226,29 @@ SELECT time_bucket(INTERVAL 1 HOUR, emitted_at) AS window_start, count(*) AS eve
 FROM marked WHERE watermark IS NULL OR emitted_at >= watermark
 GROUP BY ALL
 """
+
+EXPLAIN_FAILURES = """
+WITH events AS (SELECT DISTINCT ON (event_id) *, exit_code IS DISTINCT FROM 0 AS failed FROM run_events),
+lines AS (
+    SELECT event_id, emitted_at, failed, unnest(list_concat(
+        regexp_split_to_array(coalesce(stdout, ''), '\\r\\n|\\r|\\n'), regexp_split_to_array(coalesce(stderr, ''), '\\r\\n|\\r|\\n')
+    )) AS line
+    FROM events
+),
+words AS (
+    SELECT event_id, emitted_at, failed, list_filter(regexp_split_to_array(line, '[ \\t]+'), lambda w: w <> '') AS words FROM lines
+),
+patterns AS (
+    SELECT event_id, emitted_at, failed, array_to_string(
+        list_transform(words, lambda w: CASE WHEN regexp_matches(w, '[0-9]') THEN '#' ELSE w END), ' ') AS pattern
+    FROM words WHERE len(words) > 0
+)
+SELECT pattern, count(DISTINCT event_id) FILTER (WHERE failed) AS failed_events,
+       count(DISTINCT event_id) FILTER (WHERE NOT failed) AS other_events,
+       count(*) FILTER (WHERE failed) AS lines,
+       100.0 * count(DISTINCT event_id) FILTER (WHERE failed) / (SELECT count(*) FROM events WHERE failed) AS failed_pct,
+       100.0 * count(DISTINCT event_id) FILTER (WHERE NOT failed)
+           / nullif((SELECT count(*) FROM events WHERE NOT failed), 0) AS other_pct,
+       min(emitted_at) FILTER (WHERE failed) AS first_seen, max(emitted_at) FILTER (WHERE failed) AS last_seen
+FROM patterns GROUP BY pattern HAVING bool_or(failed)
+"""

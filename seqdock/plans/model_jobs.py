@@ -11,7 +11,7 @@ from seqdock.sources.tables import Tables
 def run_failure_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failure probability of labelled held-out runs from a model trained on the others."""
     t = Tables(spark, tables_dir)
-    return models.run_failure_model(t.run_folders, t.instruments, t.clusters, t.run_events)
+    return models.run_failure_model(t.run_folders, t.instruments, t.clusters, t.tile_metrics, t.run_events)
 
 
 def tile_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seqdock.operators import demux_reports as dr
-from seqdock.operators import quality, sheets
+from seqdock.operators import foreign_barcodes, quality, sheets
 from seqdock.plans.context import Facility
 
 
@@ -97,3 +97,15 @@ def mean_quality_by_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 def adapter_content(spark: SparkSession, tables_dir: str) -> DataFrame:
     fac = Facility(spark, tables_dir)
     return dr.adapter_content(fac.demux, sheets.sheet_settings(fac.sheet_lines))
+
+
+def find_swapped_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs whose barcodes fit another job's sheet better than their own."""
+    fac = Facility(spark, tables_dir)
+    return foreign_barcodes.find_swapped_sheets(fac.tables.clusters, fac.tables.run_folders, fac.sample_rows)
+
+
+def index_carryover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Undetermined clusters with barcodes of the previous run on the same instrument."""
+    fac = Facility(spark, tables_dir)
+    return foreign_barcodes.index_carryover(fac.demux, fac.tables.run_folders, fac.demux_samples)

@@ -18,6 +18,7 @@ FACILITY_TABLES = (
     "clusters",
     "run_events",
     "file_entries",
+    "tile_metrics",
 )
 
 

@@ -10,13 +10,15 @@ handled in ``foreachBatch``:
 2. take the running maximum of emission times in arrival order (a
    range-partitioned scan, so a large batch is not one task) and combine it
    with the maximum carried from earlier batches;
-3. drop events behind that watermark, and replays of events already counted
-   (only ids emitted after the previous watermark need checking);
-4. add the kept events to their one-hour windows.
-
-State lives in batch-keyed tables (:mod:`seqdock.streaming.store`): the
-carried maximum, the counted ids and the window counts, so a replayed batch
-rewrites its own rows and changes nothing else.
+3. drop events behind that watermark, and replays of events already counted;
+4. add the kept events to their one-hour windows;
+5. emit the windows whose end the watermark has passed. No later event can fall
+   into them.
+
+State lives in batch-keyed tables (:mod:`seqdock.streaming.store`). Each batch
+writes all the state that the next one needs: the carried maximum, the ids counted
+within the delay, and the open windows. So a batch reads only the one before it,
+and a replayed batch rewrites its own rows and changes nothing else.
 """
 
 from __future__ import annotations
@@ -35,10 +37,18 @@ WINDOW_SCHEMA = T.StructType(
         T.StructField("window_start", T.TimestampType()),
         T.StructField("events", T.LongType()),
         T.StructField("failures", T.LongType()),
+        T.StructField("emitted", T.BooleanType()),
+    ]
+)
+HIGH_SCHEMA = T.StructType([T.StructField("high", T.LongType())])
+COUNTED_SCHEMA = T.StructType(
+    [
+        T.StructField("event_id", T.LongType()),
+        T.StructField("t", T.LongType()),
+        T.StructField("failed", T.BooleanType()),
+        T.StructField("new", T.BooleanType()),
     ]
 )
-HIGH_SCHEMA = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("high", T.LongType())])
-COUNTED_SCHEMA = T.StructType([T.StructField("event_id", T.LongType()), T.StructField("t", T.LongType())])
 
 
 def _paths(table_dir: str) -> tuple[str, str, str]:
@@ -61,7 +71,7 @@ def apply_batch(
     delay = int(delay_hours * MICROS_PER_HOUR)
     width = int(width_hours * MICROS_PER_HOUR)
 
-    carried = store.read_latest(spark, high_path, ["k"], before=batch_id).first()
+    carried = store.read_batch(spark, high_path, batch_id - 1).first()
     prev_high = carried["high"] if carried else None
 
     arrivals = batch.select(
@@ -77,32 +87,43 @@ def apply_batch(
     high_before = F.greatest(F.col("seen"), F.lit(prev_high).cast("long"))
     in_time = scanned.filter(high_before.isNull() | (F.col("t") >= high_before - delay))
 
-    earlier = store.read_all(spark, counted_path, before=batch_id)
-    if prev_high is not None:
-        earlier = earlier.filter(F.col("t") >= prev_high - delay)
-    kept = in_time.join(earlier.select("event_id"), "event_id", "left_anti")
-    store.write_batch(kept.select("event_id", "t"), counted_path, batch_id)
-
     batch_high = first.agg(F.max("t").alias("m")).first()["m"]
-    highs = [h for h in (prev_high, batch_high) if h is not None]
-    store.write_batch(
-        spark.createDataFrame([(0, max(highs) if highs else None)], HIGH_SCHEMA), high_path, batch_id
-    )
+    high = max((h for h in (prev_high, batch_high) if h is not None), default=None)
+    store.write_batch(spark.createDataFrame([(high,)], HIGH_SCHEMA), high_path, batch_id)
+    passed = lambda time: F.coalesce(time <= F.lit(high).cast("long") - delay, F.lit(False))
 
-    stored_kept = store.read_all(spark, counted_path).filter(F.col("batch_id") == batch_id)
+    earlier = store.read_batch(spark, counted_path, batch_id - 1)
     failed = ~F.coalesce(F.col("exit_code") == 0, F.lit(False))
+    kept = in_time.join(earlier.select("event_id"), "event_id", "left_anti").select(
+        "event_id", "t", failed.alias("failed"), F.lit(True).alias("new")
+    )
+    still_needed = earlier.filter(~passed(F.col("t"))).withColumn("new", F.lit(False))
+    store.write_batch(kept.unionByName(still_needed), counted_path, batch_id)
+
     counts = (
-        stored_kept.join(first.select("event_id", "exit_code"), "event_id")
+        store.read_batch(spark, counted_path, batch_id).filter("new")
         .groupBy(F.timestamp_micros(F.floor(F.col("t") / width) * width).alias("window_start"))
-        .agg(F.count("*").alias("events"), F.count_if(failed).alias("failures"))
-    )
-    before = store.read_latest(spark, windows_path, ["window_start"], before=batch_id).join(
-        counts.select("window_start"), "window_start", "left_semi"
+        .agg(F.count("*").alias("events"), F.count_if("failed").alias("failures"))
     )
-    merged = before.unionByName(counts).groupBy("window_start").agg(
-        F.sum("events").cast("long").alias("events"), F.sum("failures").cast("long").alias("failures")
+    open_before = store.read_batch(spark, windows_path, batch_id - 1).filter("not emitted").drop("emitted")
+    merged = open_before.unionByName(counts).groupBy("window_start").agg(
+        F.sum("events").alias("events"), F.sum("failures").alias("failures")
     )
-    store.write_batch(merged, windows_path, batch_id)
+    ends = F.unix_micros("window_start") + width
+    store.write_batch(merged.withColumn("emitted", passed(ends)), windows_path, batch_id)
+
+
+def end_input(spark: SparkSession, table_dir: str) -> None:
+    """Emit the windows still open after the last batch.
+
+    They are written as the next batch. Should the stream go on after all, that
+    batch takes their place, and they are emitted when the watermark passes them.
+    """
+    windows_path, high_path, _ = _paths(table_dir)
+    last = store.read_all(spark, high_path).agg(F.max(store.BATCH_COLUMN).alias("b")).first()["b"]
+    if last is not None:
+        left = store.read_batch(spark, windows_path, last).filter("not emitted")
+        store.write_batch(left.withColumn("emitted", F.lit(True)), windows_path, last + 1)
 
 
 def start_hourly_outcomes(
@@ -123,5 +144,6 @@ def start_hourly_outcomes(
 
 
 def hourly_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every emitted window, once each."""
     windows_path, _, _ = _paths(table_dir)
-    return store.read_latest(spark, windows_path, ["window_start"])
+    return store.read_all(spark, windows_path).filter("emitted").select("window_start", "events", "failures")

@@ -22,6 +22,10 @@ CASES = {
     "overrepresented_sequences": (quality_jobs, conversion_sql.OVERREPRESENTED_SEQUENCES),
     "mean_quality_by_sample": (quality_jobs, conversion_sql.MEAN_QUALITY_BY_SAMPLE),
     "adapter_content": (quality_jobs, conversion_sql.ADAPTER_CONTENT),
+    "find_swapped_sheets": (quality_jobs, conversion_sql.FIND_SWAPPED_SHEETS),
+    "index_carryover": (quality_jobs, conversion_sql.INDEX_CARRYOVER),
+    "trim_adapters": (conversion_jobs, conversion_sql.TRIM_ADAPTERS),
+    "convert_sheetless_runs": (conversion_jobs, conversion_sql.CONVERT_SHEETLESS_RUNS),
     "index_hopping_pairs": (quality_jobs, conversion_sql.INDEX_HOPPING_PAIRS),
 }
 

@@ -75,3 +75,40 @@ def test_lane_merge_plan_by_read_keeps_mates_apart(spark):
     assert apart["R2"].sources == sorted(f for f in files if "_R2_" in f)
     empty = [r for r in lane_merge_plan(by_sample, undetermined, by_read=True).collect() if r.sample_id == "8"]
     assert len(empty) == 1 and empty[0].target is None and empty[0].sources == []
+
+
+def test_merge_lane_files_writes_below_the_files_root(spark, small_dir, tmp_path):
+    from seqdock.plans import catalog_jobs
+
+    planned = catalog_jobs.merge_lane_files(spark, small_dir).collect()
+    for source in {s for r in planned for s in r.sources}:  # made-up contents for the listed files
+        path = str(tmp_path) + source
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as fh:
+            fh.write(gzip.compress(source.encode()))
+    for _ in range(2):  # a repeated run finds its own targets
+        merged = catalog_jobs.merge_lane_files(spark, small_dir, str(tmp_path)).collect()
+        assert sorted(merged, key=str) == sorted(planned, key=str)
+    assert any(r.status for r in merged)
+    for r in merged:
+        if r.status:
+            with gzip.open(str(tmp_path) + r.target, "rt") as fh:
+                assert fh.read() == "".join(r.sources)
+
+
+def test_finalize_jobs_saves_the_logs_it_reports(spark, small_dir, tmp_path):
+    from seqdock.plans import job_reports
+
+    logs = job_reports.job_logs(spark, small_dir, str(tmp_path / "a")).collect()
+    closed = {r.job_id: r for r in job_reports.finalize_jobs(spark, small_dir, str(tmp_path / "b")).collect()}
+    assert closed and set(closed) == {r.job_id for r in logs}
+    for root in ("a", "b"):
+        saved = []
+        for folder, _, names in os.walk(tmp_path / root):
+            if names:
+                saved.append(tuple(open(os.path.join(folder, n), newline="").read() for n in ("output.log", "error.log")))
+        assert sorted(saved) == sorted((r.output, r.error) for r in logs)
+    for r in closed.values():
+        assert r.total == r.completed + r.failed
+        assert (r.status == "succeeded") == (r.failed == 0) == r.message.startswith("all fastq files produced. ")
+        assert len(r.artifacts) == (r.total if r.status == "succeeded" else 0)

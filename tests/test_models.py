@@ -25,6 +25,23 @@ def test_run_failure_model_scores_held_out_labelled_runs(spark, medium_dir):
     assert sorted(r.run_name for r in rows) == sorted(r.run_name for r in held_out.collect())
 
 
+def test_run_failure_model_finds_a_planted_cause(spark, medium_dir):
+    from seqdock.sources.tables import Tables
+
+    # made-up outcomes for the test: runs fail when they lack many base-call files
+    t = Tables(spark, medium_dir)
+    cause = F.pmod(F.xxhash64("run_name"), F.lit(3)) == 0
+    tiles = t.tile_metrics.withColumn("missing_cycles", F.when(cause, 9).otherwise(0))
+    events = t.run_folders.select(
+        F.xxhash64("run_name").alias("event_id"), "job_id", "run_name", F.lit(1).alias("attempt"),
+        cause.cast("int").alias("exit_code"), F.col("started_at").alias("emitted_at"),
+    )
+    p = models.run_failure_model(t.run_folders, t.instruments, t.clusters, tiles, events)
+    scores = p.withColumn("failed", cause).collect()
+    bad, good = ([r.p_fail for r in scores if r.failed == f] for f in (True, False))
+    assert bad and good and min(bad) > max(good)
+
+
 def test_tile_anomaly_flags_a_planted_bad_tile(spark):
     # made-up clusters for the test: 3 runs x 2 lanes x 8 tiles of good calls,
     # and one tile whose qualities collapse and whose calls are mostly N

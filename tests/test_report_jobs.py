@@ -26,6 +26,8 @@ CASES = {
     "orphan_output_folders": (catalog_jobs, catalog_sql.ORPHAN_OUTPUT_FOLDERS),
     "runs_without_outputs": (catalog_jobs, catalog_sql.RUNS_WITHOUT_OUTPUTS),
     "storage_by_project_rollup": (catalog_jobs, catalog_sql.STORAGE_BY_PROJECT_ROLLUP),
+    "pair_read_files": (catalog_jobs, catalog_sql.PAIR_READ_FILES),
+    "explain_failures": (job_reports, job_sql.EXPLAIN_FAILURES),
     "run_manifest": (job_reports, job_sql.RUN_MANIFEST),
     "job_status": (job_reports, job_sql.JOB_STATUS),
     "job_progress": (job_reports, job_sql.JOB_PROGRESS),
