@@ -1,9 +1,10 @@
 """Language-model scores by a hashed maximum-entropy model over word counts.
 
 A word's probability given the words before it is the product of its class's and
-its own within the class, each a softmax over weights that hashed n-gram and skip
-features share. The model tells frequent words apart; the others split what it
-leaves them by their counts in the corpus, which cover every training token.
+its own within the class. Each is a softmax that starts from the words' counts and
+adds weights that hashed n-gram and skip features share. The model tells all frequent
+words apart; the rare ones split what it leaves them by their counts in the corpus,
+which cover every training token.
 """
 
 from __future__ import annotations
@@ -29,14 +30,14 @@ END = b"\n"  # no word contains white space
 SMOOTHING = 0.1
 #: A word this frequent is known to every task; at most 1 / FREQUENT words are.
 FREQUENT = 1e-5
-CLASSES, WORDS_EACH = 16, 16
-OTHER = 0  # stands for all words that the model doesn't tell apart
-START = CLASSES * WORDS_EACH
-#: Rows of weights for hashed features.
-ROWS = 1 << 13
-ROUNDS, STEP, TOKENS_AT_ONCE = 2, 0.3, 1 << 13
+#: Rows of weights for hashed features, for each square root of the training tokens:
+#: like distinct words, contexts worth telling apart grow more slowly than the text.
+ROWS_PER_ROOT = 4
+ROUNDS, STEP, TOKENS_AT_ONCE = 2, 0.3, 1 << 10
 #: Parts in which workers' weights are added up, and words a worker remembers.
 PARTS, REMEMBERED = 16, 500_000
+#: Runs of rows up to this length are added up side by side.
+SHORT_RUN = 8
 
 
 def word_key(word: bytes) -> int:
@@ -74,14 +75,20 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 class Vocabulary:
-    """Frequent words by falling count. The first ones are told apart by the model."""
+    """Frequent words by falling count, dealt in this order to about as many classes as each class has words."""
 
     def __init__(self, keys: list[int], counts: list[int], tokens: int, words: int):
         self.places = {key: i for i, key in enumerate(keys)}
         self.counts, self.tokens, self.words = np.array(counts, float), tokens, words
-        told = self.counts[: START - 1]
-        #: Tokens and words, with one unseen, that share the probability of OTHER.
-        self.other_total = tokens - told.sum() + SMOOTHING * (words - len(told) + 1)
+        #: Tokens and words, with one unseen, that share the probability of all rare words.
+        self.other_total = tokens - self.counts.sum() + SMOOTHING * (words - len(keys) + 1)
+        self.start = len(keys) + 1  # stands before the first word
+        self.width = math.ceil(math.sqrt(self.start))
+        self.rows = math.ceil(ROWS_PER_ROOT * math.sqrt(tokens)) + 1
+        mass = np.full((self.width, self.width), 1e-30)
+        mass.flat[: self.start] = [self.other_total, *(self.counts + SMOOTHING)]
+        #: What the counts alone say of classes, and of the words in each.
+        self.class_prior, self.word_prior = np.log(mass.sum(axis=1)).astype(np.float32), np.log(mass).astype(np.float32)
         self.remembered: dict[bytes, int] = {}
 
     def find(self, text: bytes) -> np.ndarray:
@@ -99,8 +106,8 @@ class Vocabulary:
 
 
 def outcomes(places: np.ndarray) -> np.ndarray:
-    """What the model predicts for each token: a frequent word, or OTHER."""
-    return np.where((places >= 0) & (places < START - 1), places + 1, OTHER)
+    """What the model predicts for each token: a frequent word, or 0 for all rare ones."""
+    return np.maximum(places, -1) + 1
 
 
 class Features(NamedTuple):
@@ -111,110 +118,142 @@ class Features(NamedTuple):
     target: np.ndarray
 
 
-def hashed(*values: np.ndarray | int) -> np.ndarray:
+def hashed(rows: int, *values: np.ndarray | int) -> np.ndarray:
     mixed = np.zeros(1, np.uint64)
     for value in values:
         mixed = (mixed ^ np.asarray(value, np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
         mixed = mixed ^ (mixed >> np.uint64(29))
-    return (mixed % np.uint64(ROWS)).astype(np.int64)
+    return (mixed % np.uint64(rows)).astype(np.int64)
 
 
-def featurize(documents: list[np.ndarray]) -> Features:
+def featurize(documents: list[np.ndarray], vocabulary: Vocabulary) -> Features:
     """The word before, the one before that alone, and both together."""
+    start, rows = vocabulary.start, vocabulary.rows
     target = np.concatenate(documents)
-    padded = np.concatenate([np.concatenate([np.full(2, START), d]) for d in documents])
+    padded = np.concatenate([np.concatenate([np.full(2, start), d]) for d in documents])
     at = np.arange(len(target)) + 2 * np.repeat(np.arange(1, len(documents) + 1), [len(d) for d in documents])
     one, two = padded[at - 1], padded[at - 2]
-    contexts = [(0, 0), (1, one), (2, two), (3, one * (START + 1) + two)]
-    classes = target // WORDS_EACH
-    broad = lambda rows: np.broadcast_to(rows, target.shape)
+    contexts = [(1, one), (2, two), (3, one * (start + 1) + two)]
+    classes = target // vocabulary.width
     return Features(
-        np.stack([broad(hashed(kind, context)) for kind, context in contexts], axis=1),
-        np.stack([broad(hashed(kind + len(contexts), context, classes)) for kind, context in contexts], axis=1),
+        np.stack([hashed(rows, kind, context) for kind, context in contexts], axis=1),
+        np.stack([hashed(rows, kind + len(contexts), context, classes) for kind, context in contexts], axis=1),
         target,
     )
 
 
-def softmax(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+def softmax(prior: np.ndarray, weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
     scores = weights[rows[:, 0]]
     for k in range(1, rows.shape[1]):
         scores += weights[rows[:, k]]
+    scores += prior
     scores -= scores.max(axis=1, keepdims=True)
     np.exp(scores, out=scores)
-    return scores / scores.sum(axis=1, keepdims=True)
+    scores /= scores.sum(axis=1, keepdims=True)
+    return scores
 
 
-def log_probabilities(weights: np.ndarray, features: Features) -> np.ndarray:
+def both_steps(weights: np.ndarray, features: Features, vocabulary: Vocabulary, part: slice) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Weight rows, probabilities and the right choice: first of classes, then of words in the right class."""
+    classes, words = np.divmod(features.target[part], vocabulary.width)
+    for k, (rows, prior, wanted) in enumerate(
+        ((features.class_rows[part], vocabulary.class_prior, classes), (features.word_rows[part], vocabulary.word_prior[classes], words))
+    ):
+        yield rows, softmax(prior, weights[k], rows), wanted
+
+
+def log_probabilities(weights: np.ndarray, features: Features, vocabulary: Vocabulary) -> np.ndarray:
     """Base-10 logarithm of each outcome's probability."""
-    out = np.empty(len(features.target))
+    out = np.zeros(len(features.target))
     for start in range(0, len(out), TOKENS_AT_ONCE):
         part = slice(start, start + TOKENS_AT_ONCE)
-        target = features.target[part]
-        each = np.arange(len(target))
-        by_class = softmax(weights[0], features.class_rows[part])[each, target // WORDS_EACH]
-        by_word = softmax(weights[1], features.word_rows[part])[each, target % WORDS_EACH]
-        out[part] = np.log10(np.maximum(by_class, 1e-30)) + np.log10(np.maximum(by_word, 1e-30))
+        for _, chances, wanted in both_steps(weights, features, vocabulary, part):
+            out[part] += np.log10(np.maximum(chances[np.arange(len(wanted)), wanted], 1e-30))
     return out
 
 
-def climb(weights: np.ndarray, sizes: np.ndarray, features: Features) -> None:
-    """Gradient steps over all tokens; rows seen often take smaller steps."""
+def climb(weights: np.ndarray, sizes: np.ndarray, met: np.ndarray, features: Features, vocabulary: Vocabulary) -> None:
+    """Gradient steps over all tokens; rows seen often take smaller steps. ``met`` counts each row's tokens."""
     for start in range(0, len(features.target), TOKENS_AT_ONCE):
         part = slice(start, start + TOKENS_AT_ONCE)
-        target = features.target[part]
-        for k, (rows, wanted) in enumerate(((features.class_rows, target // WORDS_EACH), (features.word_rows, target % WORDS_EACH))):
-            rows = rows[part]
-            slope = -softmax(weights[k], rows)
-            slope[np.arange(len(target)), wanted] += 1
-            flat = rows.ravel().astype(np.uint16)  # short numbers sort much faster
+        for k, (rows, slope, wanted) in enumerate(both_steps(weights, features, vocabulary, part)):
+            np.negative(slope, out=slope)
+            slope[np.arange(len(wanted)), wanted] += 1
+            flat = rows.ravel()
             order = np.argsort(flat, kind="stable")
-            begins = np.flatnonzero(np.diff(flat[order], prepend=ROWS))
+            begins = np.flatnonzero(np.diff(flat[order], prepend=-1))
             own = flat[order[begins]]
-            by_row = np.take(np.ascontiguousarray(slope.T), order // rows.shape[1], axis=1)
-            total = np.add.reduceat(by_row, begins, axis=1).T
-            sizes[k, own] += (total**2).mean(axis=1)
-            weights[k, own] += STEP * total / np.sqrt(sizes[k, own, None] + 1e-6)
+            total = add_runs(slope, order // rows.shape[1], begins)
+            met[k, own] += np.diff(begins, append=len(flat))
+            sizes[k, own] += np.einsum("ij,ij->i", total, total) / vocabulary.width
+            total *= (STEP / np.sqrt(sizes[k, own] + 1e-6))[:, None]
+            weights[k, own] += total
+
+
+def add_runs(values: np.ndarray, order: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Sums of ``values[order]`` over runs of rows. Most runs are short, so all are added to at once, row by row."""
+    lengths = np.diff(begins, append=len(order))
+    total = values[order[begins]]
+    for k in range(1, SHORT_RUN):
+        longer = np.flatnonzero(lengths > k)
+        total[longer] += values[order[begins[longer] + k]]
+    for i in np.flatnonzero(lengths > SHORT_RUN):
+        total[i] += values[order[begins[i] + SHORT_RUN : begins[i] + lengths[i]]].sum(axis=0)
+    return total
 
 
 def train(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     """Weights for classes and for words within them, learned from every text.
 
-    In each round workers start from the same weights, climb over their share of
-    the texts, and the results are averaged by tokens. Only sums of weights, of a
-    fixed size, reach the driver.
+    In each round workers start from the same weights and climb over their share of
+    the texts. What they add to a row is averaged by how often each met it, and only
+    rows that a worker met are sent. Only sums of weights reach the driver.
     """
     sc = texts.sparkSession.sparkContext
     words = sc.broadcast(vocabulary)
-    weights = np.zeros((2, ROWS, WORDS_EACH), np.float32)
+    rows, width = vocabulary.rows, vocabulary.width
+    weights = np.zeros((2, rows, width), np.float32)
+    schema = "part int, rows binary, times binary, added binary"
+
+    def packed(part: int, own: np.ndarray, times: np.ndarray, added: np.ndarray) -> pa.RecordBatch:
+        """Rows of one part, how often each was met, and what it gained, in short numbers as all workers send them."""
+        arrays = own.astype(np.int64), times.astype(np.float32), added.astype(np.float16)
+        return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), *(pa.array([a.tobytes()]) for a in arrays)], ["part", "rows", "times", "added"])
+
+    def unpacked(own: bytes, times: bytes, added: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return np.frombuffer(own, np.int64), np.frombuffer(times, np.float32)[:, None], np.frombuffer(added, np.float16).reshape(-1, width)
+
     for turn in range(ROUNDS):
         shared = sc.broadcast(weights)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            own, sizes, n = shared.value.copy(), np.zeros((2, ROWS), np.float32), 0
+            own, sizes, met = shared.value.copy(), np.zeros((2, rows), np.float32), np.zeros((2, rows), np.float32)
             for batch in small_batches(batches):
-                features = featurize([outcomes(words.value.find(t)) for t in texts_in(batch, 0)])
-                climb(own, sizes, features)
-                n += len(features.target)
-            if n:
-                sums = [(part * np.float64(n)).tobytes() for part in np.split(own.ravel(), PARTS)]
-                yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array([n] * PARTS, pa.int64()), pa.array(sums)], ["part", "n", "total"])
+                if batch.num_rows:
+                    climb(own, sizes, met, featurize([outcomes(words.value.find(t)) for t in texts_in(batch, 0)], words.value), words.value)
+            own, before, met = own.reshape(-1, width), shared.value.reshape(-1, width), met.ravel()
+            for part in range(PARTS):
+                at = np.flatnonzero(met[part::PARTS]) * PARTS + part
+                if len(at):
+                    yield packed(part, at, met[at], own[at] - before[at])
 
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums: dict[int, list] = {}
+            sums: dict[int, np.ndarray] = {}
             for batch in batches:
-                for part, n, total in zip(*(c.to_pylist() for c in batch.columns)):
-                    have = sums.setdefault(part, [0, 0.0])
-                    have[0] += n
-                    have[1] = have[1] + np.frombuffer(total)
-            columns = [pa.array(sums, pa.int32(), size=len(sums)), pa.array([s[0] for s in sums.values()], pa.int64()), pa.array([s[1].tobytes() for s in sums.values()], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["part", "n", "total"])
+                for part, *message in zip(*(c.to_pylist() for c in batch.columns)):
+                    at, times, added = unpacked(*message)
+                    if part not in sums:
+                        sums[part] = np.zeros((2 * rows // PARTS + 1, width + 1), np.float32)
+                    sums[part][at // PARTS] += np.hstack([added * times, times])
+            for part, total in sums.items():
+                at = np.flatnonzero(total[:, -1])
+                yield packed(part, at * PARTS + part, total[at, -1], total[at, :-1] / total[at, -1:])
 
         share = texts.filter(F.pmod(F.xxhash64("id"), F.lit(ROUNDS)) == turn).select("text")
-        schema = "part int, n long, total binary"
-        sums = share.mapInArrow(run, schema).repartition(PARTS, "part").mapInArrow(add, schema).collect()
-        if sums:
-            flat = np.concatenate([np.frombuffer(r["total"]) / r["n"] for r in sorted(sums, key=lambda r: r["part"])])
-            weights = flat.astype(np.float32).reshape(weights.shape)
+        weights = weights.copy()
+        for _, *message in share.mapInArrow(run, schema).repartition(PARTS, "part").mapInArrow(add, schema).collect():
+            at, _, added = unpacked(*message)
+            weights.reshape(-1, width)[at] += added
     return weights
 
 
@@ -237,7 +276,7 @@ def score(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col
     vocabulary = Vocabulary([r["key"] for r in frequent], [r["n"] for r in frequent], tokens, words)
     weights = train(select(training), vocabulary)
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, weights))
-    names = ["row", "doc_id", "n_tokens", "n_known", "known_sum", "told_sum", "n_other", "model_sum", "keys", "times"]
+    names = ["row", "doc_id", "n_tokens", "n_known", "known_sum", "model_sum", "keys", "times"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, weights = shared.value
@@ -247,26 +286,25 @@ def score(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col
             if not batch.num_rows:
                 continue
             places = [vocabulary.find(t) for t in texts_in(batch, 1)]
-            features = featurize([outcomes(p) for p in places])
+            features = featurize([outcomes(p) for p in places], vocabulary)
             starts = np.cumsum([0, *map(len, places)])[:-1]
-            model = np.add.reduceat(log_probabilities(weights, features), starts)
-            other = np.add.reduceat((features.target == OTHER).astype(np.int64), starts)
+            model = np.add.reduceat(log_probabilities(weights, features, vocabulary), starts)
             rows = []
             for p in places:
                 known = p[p >= 0]
                 keys, times = np.unique(p[p < 0], return_counts=True)
-                rows.append((len(p), len(known), logs[known].sum(), logs[known[known < START - 1]].sum(), keys, times))
+                rows.append((len(p), len(known), logs[known].sum(), keys, times))
             columns = [*zip(*rows)]
             lists = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(len(rows)) + next_row), batch.column(0), *(pa.array(c) for c in columns[:4]), pa.array(other), pa.array(model),
-                 pa.array(columns[4], lists), pa.array(columns[5], lists)],
+                [pa.array(np.arange(len(rows)) + next_row), batch.column(0), *(pa.array(c) for c in columns[:3]), pa.array(model),
+                 pa.array(columns[3], lists), pa.array(columns[4], lists)],
                 names,
             )
             next_row += len(rows)
 
     schema = (
-        "row long, doc_id long, n_tokens long, n_known long, known_sum double, told_sum double, n_other long, model_sum double, "
+        "row long, doc_id long, n_tokens long, n_known long, known_sum double, model_sum double, "
         "keys array<long>, times array<long>"
     )
     scored = stored(select(docs).select(F.col("id").cast("long"), "text").mapInArrow(run, schema), "text-scores")
@@ -281,7 +319,7 @@ def score(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("known_sum") + F.col("rare_sum") - F.col("n_tokens") * all_total).alias("base_score"),
-        (F.col("model_sum") + F.col("known_sum") - F.col("told_sum") + F.col("rare_sum") - F.col("n_other") * other_total).alias("score"),
+        (F.col("model_sum") + F.col("rare_sum") - (F.col("n_tokens") - F.col("n_known")) * other_total).alias("score"),
     )
 
 

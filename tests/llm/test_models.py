@@ -74,6 +74,14 @@ def test_base_scores_match_plain_counts_and_the_model_beats_them(spark, medium_d
     assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out)
 
 
+def test_context_tells_all_frequent_words_apart(spark):
+    # Made-up pairs: each second word follows its own first word only.
+    pairs = [f"first{i} second{i}" for i in range(600)]
+    docs = spark.createDataFrame([(d, " ".join(pairs[(d * 7 + k * k) % 600] for k in range(200))) for d in range(300)], "doc_id long, text string")
+    found = maxent.score(docs, docs).agg(F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first()
+    assert (found[0] - found[1]) / found[2] > 0.5
+
+
 def test_scores_of_odd_rows(spark):
     docs = odd_documents(spark)
     found = maxent.score(docs, docs).collect()
