@@ -24,8 +24,8 @@ CAPITAL, MARK = r"[A-Z]+", r"[!\"'()+,./0-9:;=?@\\\[\]^_`{}~-]+"
 COMMON_WORDS = 16
 #: Words that are counted at once to find the most common ones.
 TRACKED_WORDS = 4096
-#: Languages with a smaller share of all documents have no reference; so there are 100 at most.
-LEAST_SHARE = 0.01
+#: Documents from which on a language has a reference, however large the corpus is.
+LEAST_DOCUMENTS = 20
 LEAST_WORDS, WINDOW = 50, 3
 #: Words and characters from which on a histogram says something.
 LEAST_HISTOGRAM_WORDS, LEAST_CHARACTERS = 50, 200
@@ -49,7 +49,7 @@ def words_in(text: Column) -> Column:
 
 
 def learn_common_words(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> list[CommonWords]:
-    """The common words of all languages that hold a fair share of the documents.
+    """The common words of all languages that have ``LEAST_DOCUMENTS``.
 
     Every word of every text with a language counts. Tasks track frequent words
     in summaries of fixed size, so only those are shuffled.
@@ -61,11 +61,10 @@ def learn_common_words(docs: DataFrame, text_col: str = "text", lang_col: str =
         F.count_if(F.col("word") != "").alias("n"),
         F.expr(f"approx_top_k(word, {COMMON_WORDS + 1}, {TRACKED_WORDS})").alias("top"),
     ).collect()
-    least = LEAST_SHARE * sum(r["documents"] for r in found)
     common = []
     for row in sorted(found, key=lambda r: r["lang"]):
         top = [t for t in row["top"] if t["item"]][:COMMON_WORDS]
-        if top and row["documents"] >= least:
+        if top and row["documents"] >= LEAST_DOCUMENTS:
             common.append(CommonWords(row["lang"], [t["item"] for t in top], [t["count"] / row["n"] for t in top], row["documents"]))
     return common
 
