@@ -9,6 +9,7 @@ expressions, so texts never leave the JVM.
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,8 +30,9 @@ LEAST_DOCUMENTS = 20
 LEAST_WORDS, WINDOW = 50, 3
 #: Words and characters from which on a histogram says something.
 LEAST_HISTOGRAM_WORDS, LEAST_CHARACTERS = 50, 200
-#: Largest distances (0 to 1) from the nearest language.
-WORD_LIMIT, CHARACTER_LIMIT = 0.42, 0.3
+#: Largest distances from the nearest language: of words, as a share of the distance that
+#: a text without any common word has; of characters, from 0 to 1.
+WORD_LIMIT, CHARACTER_LIMIT = 0.98, 0.3
 
 
 class CommonWords(NamedTuple):
@@ -128,6 +130,12 @@ def jensen_shannon(found: list[Column], expected: list[float]) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), sum(terms[1:], terms[0]) / 2))
 
 
+def distance_without(shares: list[float]) -> float:
+    """How far a text without any of a language's common words is from the language."""
+    rest = max(0.0, 1 - sum(shares))
+    return math.sqrt((sum(shares) + math.log2(2 / (1 + rest)) + (rest * math.log2(2 * rest / (1 + rest)) if rest else 0.0)) / 2)
+
+
 def apply_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Counts and verdicts for every whole text; null counts as empty.
 
@@ -148,21 +156,22 @@ def apply_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     share = lambda word: F.col("common_counts")[known.index(word)] / total
     near = [
         F.struct(
-            jensen_shannon([share(w) for w in c.words], c.shares).alias("words"),
+            (jensen_shannon([share(w) for w in c.words], c.shares) / distance_without(c.shares)).alias("relative"),
             jensen_shannon(character_shares(), characters[c.lang]).alias("characters"),
+            F.lit(distance_without(c.shares)).alias("without"),
         )
         for c in common
     ]
-    unknown = F.expr("cast(null as struct<words: double, characters: double>)")
+    unknown = F.expr("cast(null as struct<relative: double, characters: double, without: double>)")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     judged = counts.select("*", failed.alias("base_failed"), (F.array_min(F.array(*near)) if near else unknown).alias("nearest"))
-    far = ((F.col("n_words") >= LEAST_HISTOGRAM_WORDS) & (F.col("nearest.words") > WORD_LIMIT)) | (
+    far = ((F.col("n_words") >= LEAST_HISTOGRAM_WORDS) & (F.col("nearest.relative") > WORD_LIMIT)) | (
         (F.col("n_chars") >= LEAST_CHARACTERS) & (F.col("nearest.characters") > CHARACTER_LIMIT)
     )
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & ~F.coalesce(far, F.lit(False))).alias("kept"),
-        F.col("nearest.words").alias("word_distance"), F.col("nearest.characters").alias("character_distance"),
+        (F.col("nearest.relative") * F.col("nearest.without")).alias("word_distance"), F.col("nearest.characters").alias("character_distance"),
     )
 
 
