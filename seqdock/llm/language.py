@@ -2,7 +2,8 @@
 
 The model holds the log frequency of each common word in each language. A word
 that it doesn't know is covered from left to right by the longest letter groups
-it does know, down to single letters.
+it does know, down to single letters. How long those are tells how familiar a text
+is, whichever language is the likeliest.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ LONGEST_GROUP = 5
 SMOOTHING = 0.5
 #: The score is the certainty that this many words of the text's kind would give.
 SCORED_WORDS = 10
+#: A text in a known language is at least so familiar, as a share of what is typical of the language.
+LEAST_FAMILIAR = 0.7
 #: Unknown words whose values a worker remembers.
 REMEMBERED = 300_000
 
@@ -72,7 +75,9 @@ class LanguageModel:
             seen[self.known[size == 0, unit], column[lang]] = n
         of_size = np.array([[totals[s, i] + SMOOTHING * len(kinds[s]) for i in column.values()] for s in sizes])
         values = np.log((seen + SMOOTHING) / of_size) if units else np.zeros((0, 0))
-        self.values = np.concatenate([values, np.zeros((REMEMBERED, len(self.languages)))])
+        #: By language, and last how familiar the word or group is: by its length, and 1 for known words.
+        values = np.column_stack([values, np.where(sizes == 0, 1.0, sizes / LONGEST_GROUP)])
+        self.values = np.concatenate([values, np.zeros((REMEMBERED, values.shape[1]))])
         self.forget()
 
     def forget(self) -> None:
@@ -84,7 +89,7 @@ class LanguageModel:
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__.update(state)
-        self.values = np.concatenate([self.values, np.zeros((REMEMBERED, len(self.languages)))])
+        self.values = np.concatenate([self.values, np.zeros((REMEMBERED, self.values.shape[1]))])
         self.forget()
 
     def row_of(self, word: str) -> int:
@@ -98,41 +103,51 @@ class LanguageModel:
         return row
 
     def cover(self, rest: str) -> np.ndarray:
-        total = np.zeros(len(self.languages))
+        """Sums over the groups that cover a word; its familiarity is the mean over its letters."""
+        total, familiar, length = np.zeros(self.values.shape[1]), 0.0, len(rest)
         while rest:
             size = next((n for n in range(LONGEST_GROUP, 0, -1) if (False, rest[:n]) in self.known), 0)
             if size:
                 total += self.values[self.known[False, rest[:size]]]
+                familiar += min(size, len(rest)) ** 2 / LONGEST_GROUP
             rest = rest[size or 1 :]
+        total[-1] = familiar / length
         return total
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and a score from 0 to 1."""
+    def predict(self, text: str | None) -> tuple[str, float, float]:
+        """The likeliest language, a score and the text's familiarity, both from 0 to 1."""
         words = Counter(words_of(text or ""))
         if not words or not self.languages:
-            return UNDETERMINED, 0.0
-        total = np.zeros(len(self.languages))
+            return UNDETERMINED, 0.0, 0.0
+        total = np.zeros(self.values.shape[1])
         for part in batched(words.items(), REMEMBERED // 4):
             if self.free + len(part) > len(self.values):
                 self.forget()
             rows = [self.row_of(word) for word, _ in part]
             total += np.array([n for _, n in part], float) @ self.values[rows]
         n = words.total()
+        total, familiar = total[:-1], total[-1] / n
         certainty = np.exp((total - total.max()) * min(1.0, SCORED_WORDS / n))
         best = int(total.argmax())
-        return self.languages[best], float(certainty[best] / certainty.sum())
+        return self.languages[best], float(certainty[best] / certainty.sum()), float(familiar)
 
 
-def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Learns from the rows that have a text and a language.
-
-    About ``TRAINING_DOCUMENTS`` of them are used, so the model stays small.
-    """
+def training_sample(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """``id``, ``text`` and ``lang`` of about ``TRAINING_DOCUMENTS`` rows that have a text and a language."""
     rows = labelled.select(
         F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
     ).filter("text is not null and lang is not null")
     share = min(1.0, TRAINING_DOCUMENTS / max(1, rows.count()))
-    picked = rows.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < math.ceil(share * (1 << 20)))
+    return rows.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < math.ceil(share * (1 << 20)))
+
+
+def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
+    """Learns from a sample of the rows that have a text and a language, so the model stays small."""
+    return learn(training_sample(labelled, id_col, text_col, lang_col))
+
+
+def learn(sample: DataFrame) -> LanguageModel:
+    """A model of every row of ``sample``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: dict[str, Counter] = defaultdict(Counter)
@@ -152,13 +167,13 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
                     ["lang", "unit", "size", "n"],
                 )
 
-    counts = picked.select("text", "lang").mapInArrow(run, "lang string, unit string, size int, n long")
+    counts = sample.select("text", "lang").mapInArrow(run, "lang string, unit string, size int, n long")
     common = counts.groupBy("lang", "unit", "size").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST_SEEN)
     return LanguageModel([tuple(r) for r in common.collect()])
 
 
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` (0 to 1) of every whole text.
+    """``doc_id``, ``lang_pred``, ``score`` and ``familiar`` (both 0 to 1) of every whole text.
 
     Texts without a letter, empty and null ones are undetermined with score 0.
     Only the text is looked at; repeated rows are kept.
@@ -168,13 +183,14 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             found = [shared.value.predict(text) for text in batch.column(1).to_pylist()]
-            langs, scores = zip(*found) if found else ((), ())
+            langs, scores, familiar = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"]
+                [batch.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(familiar, pa.float64())],
+                ["doc_id", "lang_pred", "score", "familiar"],
             )
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, "doc_id long, lang_pred string, score double")
+    return rows.mapInArrow(run, "doc_id long, lang_pred string, score double, familiar double")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,8 +201,15 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", (fold("doc_id", HELD_OUT_FOLDS) == 0).alias("held_out"), "lang_pred", "score")
 
 
-def keep_known_languages(docs: DataFrame, least_score: float = 0.3) -> DataFrame:
-    """``docs`` without those whose language can't be told, all columns unchanged."""
-    found = identify(docs, train(docs))
-    unclear = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < least_score)
-    return remove_documents(docs, found.filter(unclear))
+def keep_known_languages(docs: DataFrame, least_familiar: float = LEAST_FAMILIAR) -> DataFrame:
+    """``docs`` without those in no known language, all columns unchanged.
+
+    Such a text is much less familiar than labelled ones of the language it is nearest
+    to. One that mixes known languages is familiar, and stays.
+    """
+    sample = training_sample(docs)
+    model = learn(sample)
+    typical = identify(sample, model, "id").groupBy("lang_pred").agg(F.percentile_approx("familiar", 0.5, 1000).alias("typical"))
+    limits = [F.when(F.col("lang_pred") == r["lang_pred"], least_familiar * r["typical"]) for r in typical.collect()]
+    unclear = (F.col("lang_pred") == UNDETERMINED) | (F.col("familiar") < F.coalesce(*limits, F.lit(0.0)))
+    return remove_documents(docs, identify(docs, model).filter(unclear))

@@ -26,6 +26,20 @@ def test_languages_of_odd_rows(spark, medium_dir):
     assert {r["lang_pred"] for r in untaught.collect()} == {"und"}
 
 
+def test_only_texts_in_known_languages_stay(spark, medium_dir):
+    docs = language.documents(spark, medium_dir)
+    mixed = " ".join(r["text"][:1500] for r in docs.filter("lang is not null and length(text) > 1500").dropDuplicates(["lang"]).collect())
+    texts = {
+        -1: "Η γάτα είναι στον κήπο και ο σκύλος κοιμάται δίπλα στο σπίτι", -2: "Кошка сидит в саду и собака спит рядом с домом",
+        -3: "我们今天去公园散步然后回家吃饭", -4: "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw",
+        -5: "xqzv kjwq zzpf vwxk qjhg bvcx mnzq wpfk", -6: "12 34", -7: mixed,
+    }
+    added = spark.createDataFrame([(i, t, None, None, 1) for i, t in texts.items()], docs.schema)
+    stay = {r["doc_id"] for r in language.keep_known_languages(docs.union(added)).select("doc_id").collect()}
+    assert {i for i in stay if i < 0} == {-7}
+    assert len(stay) - 1 >= 0.99 * docs.select("doc_id").distinct().count()
+
+
 def test_quality_of_held_out_documents(spark, medium_dir):
     found = line_quality.document_quality(spark, medium_dir).filter("held_out")
     rows = found.join(spark.read.parquet(f"{medium_dir}/labels.parquet"), "doc_id").filter("quality is not null").collect()
