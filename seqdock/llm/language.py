@@ -25,6 +25,8 @@ UNDETERMINED = "und"
 HELD_OUT_FOLDS = 5
 #: About so many labelled documents, picked by a hash of their id, train the model.
 TRAINING_DOCUMENTS = 10_000
+#: About so many of each language, or all that it has, are among them even if that makes more.
+LEAST_OF_EACH = 500
 #: Occurrences in those that make a word or letter group known.
 LEAST_SEEN = 5
 LONGEST_GROUP = 5
@@ -133,12 +135,18 @@ class LanguageModel:
 
 
 def training_sample(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """``id``, ``text`` and ``lang`` of about ``TRAINING_DOCUMENTS`` rows that have a text and a language."""
+    """``id``, ``text`` and ``lang`` of about ``TRAINING_DOCUMENTS`` rows that have a text and a language.
+
+    Rare languages have a fixed least number among them, however large the corpus is.
+    """
     rows = labelled.select(
         F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
     ).filter("text is not null and lang is not null")
-    share = min(1.0, TRAINING_DOCUMENTS / max(1, rows.count()))
-    return rows.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < math.ceil(share * (1 << 20)))
+    found = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    share = TRAINING_DOCUMENTS / max(1, sum(found.values()))
+    limit = lambda part: F.lit(math.ceil(min(1.0, part) * (1 << 20)))
+    rare = [F.when(F.col("lang") == lang, limit(LEAST_OF_EACH / n)) for lang, n in found.items() if share < min(1.0, LEAST_OF_EACH / n)]
+    return rows.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < F.coalesce(*rare, limit(share)))
 
 
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:

@@ -26,6 +26,15 @@ def test_languages_of_odd_rows(spark, medium_dir):
     assert {r["lang_pred"] for r in untaught.collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_from_large_corpora(spark):
+    greek = F.col("id") % 50_000 == 7
+    docs = spark.range(1_000_000).select(
+        F.col("id").alias("doc_id"), F.when(greek, "και το σπίτι").otherwise("and the house").alias("text"), F.when(greek, "el").otherwise("en").alias("lang")
+    )
+    model = language.train(docs)
+    assert model.predict("το σπίτι")[0] == "el" and model.predict("the house")[0] == "en"
+
+
 def test_only_texts_in_known_languages_stay(spark, medium_dir):
     docs = language.documents(spark, medium_dir)
     mixed = " ".join(r["text"][:1500] for r in docs.filter("lang is not null and length(text) > 1500").dropDuplicates(["lang"]).collect())
