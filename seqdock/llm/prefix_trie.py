@@ -50,7 +50,7 @@ class DoubleArray:
             nodes += len(edges)
         # Most turns have one parent. Numbering them level by level puts siblings side by side, and they fit anywhere.
         seen, first = np.unique(np.concatenate(codes), return_index=True)
-        self.codes = np.zeros(width, np.int64)
+        self.codes = np.full(width, -1)  # no child has this code
         self.codes[seen[np.argsort(first)]] = np.arange(len(seen))
         self.pack(np.concatenate(parents), self.codes[np.concatenate(codes)])
 
