@@ -1,12 +1,11 @@
-"""Job status kept current from batches of run outcome events.
-
-The store holds two batch-keyed tables (see :mod:`seqdock.streaming.store`):
-``outcomes``, the best outcome so far of every (job, run), and ``status``, a
-status row for every job touched by a batch.  Applying a batch merges its
-outcomes into the stored ones with the same max-by rule as the batch report
-(highest attempt, then latest emission, then largest event id), so replayed
-events and replayed batches change nothing.  Only jobs named in the batch are
-recomputed, so a batch costs its own size plus the outcomes of those jobs.
+"""A stored table of job statuses, merged with one batch of run outcome events after another.
+
+The store holds ``outcomes``, the best outcome so far of every (job, run), and
+``status``, a row for every job with an outcome. A batch reads the tables that the
+one before it left and writes them anew in the other of two places, so it never reads
+further back. It merges outcomes by the same rule as the batch report (highest attempt,
+then latest emission, then largest event id). Replayed events and replayed batches
+therefore change nothing.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
 
 from seqdock.operators.jobs import status_from_outcomes
 from seqdock.streaming import store
@@ -62,66 +60,32 @@ def _best(df: DataFrame) -> DataFrame:
     )
 
 
+def _place(batch_id: int) -> int:
+    """Batches write in turn to places 0 and 1; before the first one only the empty table exists."""
+    return store.EMPTY_BATCH if batch_id < 0 else batch_id % 2
+
+
 def apply_batch(batch: DataFrame, batch_id: int, raw_runs: DataFrame, store_dir: str) -> None:
     """Merge one batch of events into the store.
 
-    ``raw_runs`` (job_id, run_name) are the discovered runs of raw jobs;
-    events of other runs are ignored.  Rows written for ``batch_id`` depend
-    only on earlier batches, so applying the same batch again is a no-op.
+    ``raw_runs`` (job_id, run_name) are the discovered runs of raw jobs; events of
+    other runs are ignored. Batches are numbered 0, 1, ...; the last one can be applied again.
     """
     spark = batch.sparkSession
     outcomes_path, status_path = _paths(store_dir)
     counted = batch.select(*RUN_KEYS, "attempt", "emitted_at", "event_id", "exit_code").join(
         raw_runs, RUN_KEYS, "left_semi"
     )
-    fresh = _best(counted)
-    touched = fresh.select("job_id").distinct()
-    earlier = store.read_latest(spark, outcomes_path, RUN_KEYS, before=batch_id)
-    merged = _best(earlier.join(fresh.select(*RUN_KEYS), RUN_KEYS, "left_semi").unionByName(fresh))
-    store.write_batch(merged, outcomes_path, batch_id)
-
-    known = store.read_latest(spark, outcomes_path, RUN_KEYS, before=batch_id + 1)
-    job_outcomes = known.join(touched, "job_id", "left_semi").withColumn(
+    earlier = store.read_batch(spark, outcomes_path, _place(batch_id - 1)).select(*OUTCOME_SCHEMA.fieldNames())
+    store.write_batch(_best(earlier.unionByName(counted)), outcomes_path, _place(batch_id))
+
+    known = store.read_batch(spark, outcomes_path, _place(batch_id)).withColumn(
         "success", F.coalesce(F.col("exit_code") == 0, F.lit(False))
     )
-    status = status_from_outcomes(raw_runs.join(touched, "job_id", "left_semi"), job_outcomes)
-    store.write_batch(status.select(*STATUS_SCHEMA.fieldNames()), status_path, batch_id)
-
-
-def current_status(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The stored status table: one row per job that has received an event."""
-    _, status_path = _paths(store_dir)
-    return store.read_latest(spark, status_path, ["job_id"])
+    status = status_from_outcomes(raw_runs.join(known.select("job_id").distinct(), "job_id", "left_semi"), known)
+    store.write_batch(status.select(*STATUS_SCHEMA.fieldNames()), status_path, _place(batch_id))
 
 
-def status_of_all_jobs(spark: SparkSession, store_dir: str, raw_runs: DataFrame) -> DataFrame:
-    """Status of every job with a discovered run, from the outcomes stored so far."""
-    outcomes_path, _ = _paths(store_dir)
-    known = store.read_latest(spark, outcomes_path, RUN_KEYS).withColumn(
-        "success", F.coalesce(F.col("exit_code") == 0, F.lit(False))
-    )
-    return status_from_outcomes(raw_runs, known).select(*STATUS_SCHEMA.fieldNames())
-
-
-def start_status_stream(
-    events: DataFrame,
-    raw_runs: DataFrame,
-    store_dir: str,
-    checkpoint_dir: str,
-    available_now: bool = False,
-    processing_time: str = "1 minute",
-) -> StreamingQuery:
-    """Keep the status store current from a stream of run events.
-
-    Progress lives in ``checkpoint_dir``: after a stop the query resumes with
-    the first batch it had not committed, and that batch's writes replace any
-    partial ones.
-    """
-    create_store(events.sparkSession, store_dir)
-    writer = (
-        events.writeStream
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda df, batch_id: apply_batch(df, batch_id, raw_runs, store_dir))
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+def status_after(spark: SparkSession, store_dir: str, batch_id: int) -> DataFrame:
+    """The status table as batch ``batch_id``, the last or the one before it, left it."""
+    return store.read_batch(spark, _paths(store_dir)[1], _place(batch_id))
