@@ -5,10 +5,9 @@ position over the barcode's length; a position counts as a mismatch when the
 cluster's call differs, is ``N`` or is missing (the index read is shorter).
 This is a Hamming distance, not an edit distance: a shifted barcode is far.
 
-For the per-cluster assignment we never compare a cluster with every sample.
-Instead each barcode is expanded into all keys within the allowed mismatches
-(``barcode_variants``) and clusters are equi-joined on a canonical key, the
-same technique hardware demultiplexers use with their barcode hash tables.
+No cluster is compared with every sample. Barcodes are cut into blocks, one more
+than mismatches are allowed, so a cluster has to agree with a sample in one block
+at least.
 """
 
 from __future__ import annotations
@@ -16,12 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Placeholder for a call that can never match a barcode position: N, a
-# character no barcode of the job uses, or a missing cycle.
-NO_CALL = "\u0000"
-BASES = ("A", "C", "G", "T")
-
-
 def mismatch_distance(seq: Column, barcode: Column) -> Column:
     """Positions of ``barcode`` where ``seq`` differs, holds N or is missing."""
     n = F.length(barcode)
@@ -36,25 +29,7 @@ def mismatch_distance(seq: Column, barcode: Column) -> Column:
     )
 
 
-def extra_letters(barcodes: Column) -> Column:
-    """Characters used by a job's barcodes beyond A, C, G, T (N excluded)."""
-    chars = F.flatten(F.transform(barcodes, lambda b: F.split(b, "", -1)))
-    return F.array_sort(
-        F.array_distinct(F.filter(chars, lambda c: (c != "") & ~c.isin(*BASES, "N")))
-    )
-
-
-def call_pattern(extra: Column) -> Column:
-    """Regex matching every call that no barcode of the job can match."""
-    escaped = F.transform(extra, lambda c: F.concat(F.lit("\\Q"), c, F.lit("\\E")))
-    return F.concat(F.lit("[^ACGT"), F.array_join(escaped, ""), F.lit("]"))
-
-
-def canonical_key(seq: Column, length: Column, pattern: Column) -> Column:
-    """First ``length`` calls of ``seq``, padded, with unmatchable calls replaced."""
-    cut = F.rpad(F.substring(seq, 1, length), length, NO_CALL)
-    return F.regexp_replace(cut, pattern, F.lit(NO_CALL))
-
-
-def variant_alphabet(extra: Column) -> Column:
-    return F.concat(F.array(*[F.lit(b) for b in BASES], F.lit(NO_CALL)), extra)
+def barcode_block(seq: Column, length: Column, block: Column, blocks: Column) -> Column:
+    """Calls of one of ``blocks`` nearly equal stretches of a barcode's ``length``, counted from 0."""
+    start = F.floor(block * length / blocks).cast("int")
+    return F.substring(seq, start + 1, F.floor((block + 1) * length / blocks).cast("int") - start)

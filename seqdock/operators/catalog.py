@@ -31,6 +31,16 @@ def fastq_root(jobs: DataFrame) -> Column:
     return F.concat(F.col("output_dir"), F.lit("/fastqFiles"))
 
 
+def entries_of_jobs(job_requests: DataFrame, listing: DataFrame) -> DataFrame:
+    """A listing of real folders in the form of ``file_entries``: each job with what lies in its own folders.
+
+    ``listing`` is what :func:`seqdock.sources.folders.list_folders` returns.
+    """
+    roots = job_requests.select("job_id", F.explode(F.array_distinct(F.array("raw_dir", "output_dir"))).alias("root"))
+    entries = listing.join(roots, "root").drop("root").dropDuplicates(["job_id", "path"])
+    return entries.withColumn("entry_id", F.xxhash64("job_id", "path"))
+
+
 def discover_runs(job_requests: DataFrame, entries: DataFrame) -> DataFrame:
     """Directories directly in each job's raw folder: (job_id, run_name)."""
     dirs = entries.filter(F.col("is_dir")).select("job_id", "parent", F.col("name").alias("run_name"))

@@ -8,10 +8,10 @@ The flow for every raw job and run at once:
    clusters with the small per-run layout table; no shuffle of clusters when
    the layout table is small enough to broadcast).
 4. ``demultiplex``: per cluster, the only sample whose barcodes match within
-   the allowed mismatches.  Barcodes are expanded into every key within the
-   mismatch budget on the sample side (``barcode_lookup``), and clusters are
-   equi-joined on their canonical index key, so no cluster is ever paired with
-   all samples of its job.
+   the allowed mismatches.  Barcodes are cut into one block more than mismatches
+   are allowed (``barcode_lookup``), so a matching cluster agrees with one block at
+   least.  Clusters are equi-joined on blocks and compared with the few samples found
+   there, so no cluster is ever paired with all samples of its job.
 5. ``fastq_records``: four-line records keyed by output file.
 """
 
@@ -20,13 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqdock.functions.barcodes import (
-    call_pattern,
-    canonical_key,
-    extra_letters,
-    mismatch_distance,
-    variant_alphabet,
-)
+from seqdock.functions.barcodes import barcode_block, mismatch_distance
 from seqdock.functions.masks import run_layout
 from seqdock.functions.text import ctrl_trim
 
@@ -37,9 +31,7 @@ INDEX_READS_KEY = "CreateFastqForIndexReads"
 DEFAULT_MISMATCHES = "1"
 MAX_MISMATCHES = 2
 
-CANDIDATES_TYPE = (
-    "array<struct<sample_no:int,sample_id:string,sample_name:string,project:string,bc2:string,d1:int>>"
-)
+CANDIDATES_TYPE = "array<struct<sample_no:int,bc1:string,bc2:string>>"
 
 
 def resolve_options(job_requests: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -195,62 +187,33 @@ def demux_samples(sample_rows: DataFrame) -> DataFrame:
 
 
 def demux_jobs(samples: DataFrame, levels: DataFrame) -> DataFrame:
-    """Per job: mismatch level, index lengths, call pattern and index2-only samples."""
-    cand = F.struct(
-        "sample_no", "sample_id", "sample_name", "project", "bc2", F.lit(0).alias("d1")
-    )
+    """Per job: mismatch level, first barcodes' lengths and the samples that have only a second barcode."""
+    only_second = F.when((F.col("bc1") == "") & (F.col("bc2") != ""), F.struct("sample_no", "bc1", "bc2"))
     per_job = samples.groupBy("job_id").agg(
         F.array_sort(F.collect_set(F.when(F.col("bc1") != "", F.length("bc1")))).alias("lens1"),
-        extra_letters(F.collect_set("bc1")).alias("extra"),
-        F.collect_list(F.when((F.col("bc1") == "") & (F.col("bc2") != ""), cand)).alias("wild"),
+        F.collect_list(only_second).alias("wild"),
     )
     return levels.join(per_job, "job_id", "left").select(
         "job_id",
         "m",
         F.coalesce("lens1", F.array().cast("array<int>")).alias("lens1"),
-        call_pattern(F.coalesce("extra", F.array().cast("array<string>"))).alias("pattern"),
-        F.coalesce("extra", F.array().cast("array<string>")).alias("extra"),
         F.coalesce("wild", F.array().cast(CANDIDATES_TYPE)).alias("wild"),
     )
 
 
 def barcode_lookup(samples: DataFrame, jobs: DataFrame) -> DataFrame:
-    """All index keys within each job's mismatch level of a sample's first barcode.
+    """The samples of each block of each job's first barcodes.
 
-    Rows (job_id, blen, key, cands): ``cands`` lists every sample whose index
-    is within the level of ``key``, with that distance.  Positions are
-    substituted by A, C, G, T, the no-call placeholder and any other letter the
-    job's barcodes use, so a cluster's canonical key finds every sample within
-    the level and only those.
+    Rows (job_id, blen, block, piece, cands): ``cands`` lists the samples whose barcode of
+    length ``blen`` has ``piece`` as this block. There are three rows per sample at most.
     """
-    base = samples.filter(F.col("bc1") != "").join(
-        jobs.filter(F.col("m").isNotNull()).select("job_id", "m", "extra"), "job_id"
-    ).select(
-        "job_id", "sample_no", "sample_id", "sample_name", "project", "bc1", "bc2", "m",
-        variant_alphabet(F.col("extra")).alias("alphabet"),
-        F.length("bc1").alias("blen"),
-    )
-    meta = ["job_id", "sample_no", "sample_id", "sample_name", "project", "bc2", "blen"]
-    exact = base.select(*meta, F.col("bc1").alias("key"), F.lit(0).alias("d1"))
-    one = (
-        base.filter(F.col("m") >= 1)
-        .withColumn("i", F.explode(F.sequence(F.lit(1), F.col("blen"))))
-        .withColumn("c", F.explode("alphabet"))
-        .filter(F.col("c") != F.substring(F.col("bc1"), F.col("i"), F.lit(1)))
-        .select(*meta, "m", "alphabet", "i", F.overlay("bc1", "c", "i", F.lit(1)).alias("key"))
+    levels = jobs.filter(F.col("m").isNotNull()).select("job_id", "m")
+    blocks = samples.filter(F.col("bc1") != "").join(levels, "job_id").select(
+        "job_id", "sample_no", "bc1", "bc2", "m", F.length("bc1").alias("blen"), F.explode(F.sequence(F.lit(0), F.col("m"))).alias("block")
     )
-    two = (
-        one.filter((F.col("m") >= 2) & (F.col("i") < F.col("blen")))
-        .withColumn("j", F.explode(F.sequence(F.col("i") + 1, F.col("blen"))))
-        .withColumn("c2", F.explode("alphabet"))
-        .filter(F.col("c2") != F.substring(F.col("key"), F.col("j"), F.lit(1)))
-        .select(*meta, F.overlay("key", "c2", "j", F.lit(1)).alias("key"), F.lit(2).alias("d1"))
-    )
-    variants = exact.unionByName(one.select(*meta, "key", F.lit(1).alias("d1"))).unionByName(two)
-    return variants.groupBy("job_id", "blen", "key").agg(
-        F.collect_list(
-            F.struct("sample_no", "sample_id", "sample_name", "project", "bc2", "d1")
-        ).alias("cands")
+    piece = barcode_block(F.col("bc1"), F.col("blen"), F.col("block"), F.col("m") + 1)
+    return blocks.groupBy("job_id", "blen", "block", piece.alias("piece")).agg(
+        F.collect_list(F.struct("sample_no", "bc1", "bc2")).alias("cands")
     )
 
 
@@ -261,15 +224,14 @@ def length_slots(jobs: DataFrame) -> int:
 
 
 def demultiplex(
-    segmented: DataFrame, jobs: DataFrame, lookup: DataFrame, slots: int
+    segmented: DataFrame, jobs: DataFrame, lookup: DataFrame, names: DataFrame, slots: int
 ) -> DataFrame:
     """Assign each passing cluster to its only matching sample, else sample_no 0.
 
-    Keeps the cluster's segments for downstream records and reports.
+    Keeps the cluster's segments for downstream records and reports. ``names`` has
+    ``job_id``, ``sample_no``, ``sample_id``, ``sample_name`` and ``project``.
     """
-    run_jobs = jobs.filter(F.col("m").isNotNull()).select(
-        "job_id", F.col("m").alias("level"), "lens1", "pattern", "wild"
-    )
+    run_jobs = jobs.filter(F.col("m").isNotNull()).select("job_id", F.col("m").alias("level"), "lens1", "wild")
     c = (
         segmented.filter((F.size("segs") > 0) & F.coalesce(F.col("passed_filter"), F.lit(True)))
         .join(run_jobs, "job_id")
@@ -278,55 +240,34 @@ def demultiplex(
     c = c.withColumn("idx1", F.coalesce(F.try_element_at(idx, F.lit(1))["seq"], F.lit(""))).withColumn(
         "idx2", F.coalesce(F.try_element_at(idx, F.lit(2))["seq"], F.lit(""))
     )
-    cand_cols = []
-    for k in range(1, slots + 1):
-        blen = F.try_element_at(F.col("lens1"), F.lit(k))
-        c = c.withColumn(f"_len{k}", blen).withColumn(
-            f"_key{k}", canonical_key(F.col("idx1"), blen, F.col("pattern"))
-        )
-        lk = lookup.select(
-            F.col("job_id").alias(f"_job{k}"),
-            F.col("blen").alias(f"_blen{k}"),
-            F.col("key").alias(f"_lkey{k}"),
-            F.col("cands").alias(f"_cands{k}"),
-        )
-        c = c.join(
-            lk,
-            (c["job_id"] == lk[f"_job{k}"])
-            & (c[f"_len{k}"] == lk[f"_blen{k}"])
-            & (c[f"_key{k}"] == lk[f"_lkey{k}"]),
-            "left",
-        )
-        cand_cols.append(F.coalesce(F.col(f"_cands{k}"), F.array().cast(CANDIDATES_TYPE)))
-    cands = F.concat(*cand_cols, F.col("wild")) if cand_cols else F.col("wild")
-    evaluated = F.transform(
-        cands,
+    found = [F.col("wild")]
+    for slot in range(slots):
+        length = F.try_element_at("lens1", F.lit(slot + 1))
+        for block in range(MAX_MISMATCHES + 1):
+            cands = f"_cands_{slot}_{block}"
+            own = lookup.filter(F.col("block") == block).select(
+                F.col("job_id").alias("_job"), F.col("blen").alias("_blen"), F.col("piece").alias("_piece"), F.col("cands").alias(cands)
+            )
+            piece = barcode_block(F.col("idx1"), length, F.lit(block), F.col("level") + 1)
+            same = (F.col("job_id") == F.col("_job")) & (length == F.col("_blen")) & (piece == F.col("_piece"))
+            c = c.join(own, same, "left").drop("_job", "_blen", "_piece")
+            found.append(F.coalesce(cands, F.array().cast(CANDIDATES_TYPE)))
+    compared = F.transform(
+        F.array_distinct(F.concat(*found)),
         lambda e: F.struct(
             e["sample_no"].alias("sample_no"),
-            e["sample_id"].alias("sample_id"),
-            e["sample_name"].alias("sample_name"),
-            e["project"].alias("project"),
-            (e["d1"] + mismatch_distance(F.col("idx2"), e["bc2"])).alias("distance"),
-            ((e["bc2"] == "") | (mismatch_distance(F.col("idx2"), e["bc2"]) <= F.col("level"))).alias("ok"),
+            mismatch_distance(F.col("idx1"), e["bc1"]).alias("d1"),
+            mismatch_distance(F.col("idx2"), e["bc2"]).alias("d2"),
         ),
     )
-    matches = F.filter(evaluated, lambda e: e["ok"])
+    matches = F.filter(compared, lambda e: (e["d1"] <= F.col("level")) & (e["d2"] <= F.col("level")))
     hit = F.when(F.size(matches) == 1, F.try_element_at(matches, F.lit(1)))
-    return c.select(
-        "cluster_id",
-        "job_id",
-        "run_name",
-        "lane",
-        "tile",
-        "x",
-        "y",
-        "index_reads",
-        "segs",
-        F.coalesce(hit["sample_no"], F.lit(0)).alias("sample_no"),
-        hit["sample_id"].alias("sample_id"),
-        hit["sample_name"].alias("sample_name"),
-        hit["project"].alias("project"),
-        hit["distance"].alias("distance"),
+    c = c.withColumn("hit", hit).select(
+        "cluster_id", "job_id", "run_name", "lane", "tile", "x", "y", "index_reads", "segs",
+        F.coalesce("hit.sample_no", F.lit(0)).alias("sample_no"), (F.col("hit.d1") + F.col("hit.d2")).alias("distance"),
+    )
+    return c.join(names, ["job_id", "sample_no"], "left").select(
+        "cluster_id", "job_id", "run_name", "lane", "tile", "x", "y", "index_reads", "segs", "sample_no", "sample_id", "sample_name", "project", "distance"
     )
 
 

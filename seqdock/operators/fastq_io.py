@@ -75,14 +75,16 @@ def written_files(spark, out_dir: str) -> DataFrame:
 
 
 def _move(source: str, target: str) -> bool:
-    """Move a written part file to its published name; a repeated move is a no-op."""
+    """Move a written part file to its published name, which must be free; a repeated move is a no-op."""
     src, dst = local_path(source), local_path(target)
     if not os.path.exists(src):
         if not os.path.exists(dst):
             raise FileNotFoundError(f"neither {source} nor {target} can be opened as a file")
         return True
     os.makedirs(os.path.dirname(dst) or ".", exist_ok=True)
-    os.replace(src, dst)
+    if os.path.exists(dst):
+        raise FileExistsError(f"{target} has other reads; {source} stays where it is")
+    os.rename(src, dst)
     return True
 
 
@@ -121,7 +123,7 @@ def publish_fastq(written: DataFrame, samples: DataFrame, jobs: DataFrame, root:
         F.lit("_L_ALL_"),
         F.col("read_label"),
         F.lit("_"),
-        F.lpad(F.col("chunk").cast("string"), 3, "0"),
+        F.lpad(F.col("chunk").cast("string"), F.greatest(F.lit(3), F.length(F.col("chunk").cast("string"))), F.lit("0")),
         F.lit(".fastq.gz"),
     )
     target = F.concat(F.lit(base), F.concat(F.lit("/"), F.regexp_replace(folder, "^/+", ""))) if base else folder

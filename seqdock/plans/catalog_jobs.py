@@ -9,6 +9,7 @@ from seqdock.operators import catalog
 from seqdock.operators.fastq_io import concat_targets
 from seqdock.plans.context import Facility
 from seqdock.session import stored, work_path
+from seqdock.sources.folders import list_folders
 
 
 def discover_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,3 +93,10 @@ def runs_without_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def storage_by_project_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     fac = Facility(spark, tables_dir)
     return catalog.storage_by_project_rollup(fac.jobs, fac.tables.file_entries)
+
+
+def crawl_job_folders(spark: SparkSession, jobs: DataFrame, base: str = "") -> DataFrame:
+    """Everything that really lies in the raw and output folders of ``jobs`` below ``base``, stored as a table."""
+    roots = jobs.select(F.explode(F.array("raw_dir", "output_dir")).alias("root"))
+    listing = list_folders(roots, base).select("path", "parent", "name", "is_dir", "size")
+    return stored(listing.dropDuplicates(["path"]), "folder-listing")

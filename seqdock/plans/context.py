@@ -5,8 +5,8 @@ lines and samples, the effective options).  ``Facility`` builds each of them
 once per call as a lazy DataFrame so the plans stay declarative.
 
 The parsed sample rows are checkpointed once. Run layouts, demultiplexing options
-and the barcode lookup (every key within the mismatch budget of every barcode) are
-written once and read back, so their size is known: small ones are broadcast, and
+the barcode lookup (three short rows a sample at most) and sample names are written
+once and read back, so their size is known: small ones are broadcast, and
 clusters then meet them without a shuffle.
 """
 
@@ -98,6 +98,10 @@ class Facility:
     def demux_samples(self) -> DataFrame:
         return conversion.demux_samples(self.sample_rows)
 
+    @cached_property
+    def sample_names(self) -> DataFrame:
+        return lookup_table(self.demux_samples.select("job_id", "sample_no", "sample_id", "sample_name", "project"), "sample-names")
+
     def demuxed(self, fixed_level: int | None = None, segmented: DataFrame | None = None) -> DataFrame:
         """Demultiplexed clusters with segments; ``fixed_level`` overrides every job's level."""
         levels = self.levels
@@ -106,7 +110,7 @@ class Facility:
         jobs = lookup_table(conversion.demux_jobs(self.demux_samples, levels), "demux-jobs")
         lookup = lookup_table(conversion.barcode_lookup(self.demux_samples, jobs), "barcode-lookup")
         return conversion.demultiplex(
-            self.segmented if segmented is None else segmented, jobs, lookup, conversion.length_slots(jobs)
+            self.segmented if segmented is None else segmented, jobs, lookup, self.sample_names, conversion.length_slots(jobs)
         )
 
     @cached_property

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from seqdock.operators import failures, jobs
+from seqdock.operators import failures, jobs, sample_history as histories
 from seqdock.operators.logs import write_job_logs
 from seqdock.plans.context import Facility
 from seqdock.session import stored, work_path
@@ -53,16 +54,14 @@ def finalize_jobs(spark: SparkSession, tables_dir: str, output_root: str | None
 
 
 def resume_conversion(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
-    """Runs that still need converting.
+    """Runs that still need converting, after converting them and no others.
 
-    With ``output_root``, those runs, and no others, are converted again into
-    their jobs' output folders below it.
+    Their jobs' output folders lie below ``output_root`` (``""``: where the jobs say), by
+    default a fresh folder in the shared work folder.
     """
     fac = Facility(spark, tables_dir)
-    todo = jobs.resume_conversion(fac.jobs, fac.runs, fac.tables.run_events)
-    if output_root is not None:
-        todo = stored(todo, "runs-to-resume")
-        fac.convert(work_path(spark, "resume"), runs=todo, publish_root=output_root)
+    todo = stored(jobs.resume_conversion(fac.jobs, fac.runs, fac.tables.run_events), "runs-to-resume")
+    fac.convert(work_path(spark, "resume"), runs=todo, publish_root=work_path(spark, "published") if output_root is None else output_root)
     return todo
 
 
@@ -96,6 +95,26 @@ def experiment_sample_changes(spark: SparkSession, tables_dir: str) -> DataFrame
     return jobs.experiment_sample_changes(fac.previous, fac.sample_rows)
 
 
+def sample_history(spark: SparkSession, tables_dir: str, arrivals: int = 3) -> DataFrame:
+    """What each experiment's samples were called and which barcode they had, from when until when.
+
+    Jobs are added to a stored history in ``arrivals`` batches by their time of submission.
+    """
+    fac = Facility(spark, tables_dir)
+    samples = stored(histories.job_samples(fac.sample_rows), "job-samples")
+    todo = stored(fac.jobs.join(fac.sample_rows, "job_id", "left_semi").select("job_id", "experiment", "submitted_at"), "jobs-with-samples")
+    time = F.unix_micros("submitted_at")
+    cuts = todo.agg(F.percentile_approx(time, [i / arrivals for i in range(1, arrivals)] or [1.0], 10_000).alias("c")).first()["c"] or []
+    ends = sorted(set(cuts if arrivals > 1 else []))
+    path = work_path(spark, "sample-history")
+    histories.create_history(spark, path)
+    for batch_id in range(len(ends) + 1):
+        later = time > F.lit(ends[batch_id - 1] if batch_id else -(1 << 62))
+        until = time <= F.lit(ends[batch_id] if batch_id < len(ends) else 1 << 62)
+        histories.add_jobs(todo.filter(later & until), samples, path, batch_id)
+    return histories.history(spark, path, len(ends))
+
+
 def late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.late_events(Facility(spark, tables_dir).tables.run_events)
 

@@ -170,6 +170,35 @@ WHERE p.previous_job_id IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM ids x WHERE x.job_id = p.job_id AND x.sample_id = i.sample_id)
 """
 
+SAMPLE_HISTORY = f"""
+WITH {SAMPLE_ROWS_CTE},
+jobs AS (
+    SELECT job_id, experiment, submitted_at, row_number() OVER w AS n, lead(submitted_at) OVER w AS next_at
+    FROM job_requests WHERE job_id IN (SELECT job_id FROM sample_cells)
+    WINDOW w AS (PARTITION BY experiment ORDER BY submitted_at, job_id)
+),
+wide AS (
+    SELECT job_id, row_no, max(value) FILTER (name = 'Sample_ID') AS sample_id, max(value) FILTER (name = 'Sample_Name') AS sample_name,
+           max(value) FILTER (name = 'Sample_Project') AS project, max(value) FILTER (name = 'index') AS barcode
+    FROM sample_cells GROUP BY ALL
+),
+listed AS (
+    SELECT DISTINCT ON (job_id, sample_id) * FROM wide WHERE sample_id IS NOT NULL ORDER BY job_id, sample_id, row_no
+),
+marked AS (
+    SELECT *, n - 1 IS NOT DISTINCT FROM lag(n) OVER w AND sample_name IS NOT DISTINCT FROM lag(sample_name) OVER w
+              AND project IS NOT DISTINCT FROM lag(project) OVER w AND barcode IS NOT DISTINCT FROM lag(barcode) OVER w AS same
+    FROM jobs JOIN listed USING (job_id) WINDOW w AS (PARTITION BY experiment, sample_id ORDER BY n)
+),
+numbered AS (
+    SELECT *, count_if(NOT same) OVER (PARTITION BY experiment, sample_id ORDER BY n) AS version FROM marked
+)
+SELECT experiment, sample_id, version::INTEGER AS version, any_value(sample_name) AS sample_name,
+       any_value(project) AS project, any_value(barcode) AS barcode, arg_min(job_id, n) AS first_job_id,
+       min(submitted_at) AS valid_from, CASE WHEN count(*) = count(next_at) THEN max(next_at) END AS valid_to
+FROM numbered GROUP BY experiment, sample_id, version
+"""
+
 LATE_EVENTS = """
 WITH distinct_events AS (SELECT DISTINCT ON (event_id) * FROM run_events),
 marked AS (

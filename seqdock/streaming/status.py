@@ -60,11 +60,6 @@ def _best(df: DataFrame) -> DataFrame:
     )
 
 
-def _place(batch_id: int) -> int:
-    """Batches write in turn to places 0 and 1; before the first one only the empty table exists."""
-    return store.EMPTY_BATCH if batch_id < 0 else batch_id % 2
-
-
 def apply_batch(batch: DataFrame, batch_id: int, raw_runs: DataFrame, store_dir: str) -> None:
     """Merge one batch of events into the store.
 
@@ -76,16 +71,16 @@ def apply_batch(batch: DataFrame, batch_id: int, raw_runs: DataFrame, store_dir:
     counted = batch.select(*RUN_KEYS, "attempt", "emitted_at", "event_id", "exit_code").join(
         raw_runs, RUN_KEYS, "left_semi"
     )
-    earlier = store.read_batch(spark, outcomes_path, _place(batch_id - 1)).select(*OUTCOME_SCHEMA.fieldNames())
-    store.write_batch(_best(earlier.unionByName(counted)), outcomes_path, _place(batch_id))
+    earlier = store.read_batch(spark, outcomes_path, store.place(batch_id - 1)).select(*OUTCOME_SCHEMA.fieldNames())
+    store.write_batch(_best(earlier.unionByName(counted)), outcomes_path, store.place(batch_id))
 
-    known = store.read_batch(spark, outcomes_path, _place(batch_id)).withColumn(
+    known = store.read_batch(spark, outcomes_path, store.place(batch_id)).withColumn(
         "success", F.coalesce(F.col("exit_code") == 0, F.lit(False))
     )
     status = status_from_outcomes(raw_runs.join(known.select("job_id").distinct(), "job_id", "left_semi"), known)
-    store.write_batch(status.select(*STATUS_SCHEMA.fieldNames()), status_path, _place(batch_id))
+    store.write_batch(status.select(*STATUS_SCHEMA.fieldNames()), status_path, store.place(batch_id))
 
 
 def status_after(spark: SparkSession, store_dir: str, batch_id: int) -> DataFrame:
     """The status table as batch ``batch_id``, the last or the one before it, left it."""
-    return store.read_batch(spark, _paths(store_dir)[1], _place(batch_id))
+    return store.read_batch(spark, _paths(store_dir)[1], store.place(batch_id))

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.sql import functions as F
+
+from seqdock.operators import conversion
 from seqdock.plans.context import Facility
+from seqdock.session import BROADCAST_BYTES, stored
 
 
 def test_clusters_are_not_shuffled_before_they_are_counted(spark, medium_dir):
@@ -14,3 +20,14 @@ def test_clusters_are_not_shuffled_before_they_are_counted(spark, medium_dir):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plan
     assert "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan
+
+
+def test_lookups_of_half_a_million_samples_are_still_broadcast(spark):
+    """Made-up sheets of 100 samples with random barcodes; half of the jobs allow two mismatches."""
+    jobs = spark.createDataFrame([(i, str(uuid.uuid4()), 1 + i % 2) for i in range(5000)], "job int, job_id string, m int")
+    letters = [F.element_at(F.array(*map(F.lit, "ACGT")), F.floor(F.rand(seed) * 4).cast("int") + 1) for seed in range(16)]
+    samples = jobs.join(spark.range(100).select((F.col("id") + 1).cast("int").alias("sample_no")), F.lit(True)).select(
+        "job_id", "sample_no", F.concat(*letters[:8]).alias("bc1"), F.concat(*letters[8:]).alias("bc2")
+    )
+    lookup = stored(conversion.barcode_lookup(samples, jobs), "lookup")
+    assert int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= BROADCAST_BYTES

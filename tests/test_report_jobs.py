@@ -27,6 +27,7 @@ CASES = {
     "runs_without_outputs": (catalog_jobs, catalog_sql.RUNS_WITHOUT_OUTPUTS),
     "storage_by_project_rollup": (catalog_jobs, catalog_sql.STORAGE_BY_PROJECT_ROLLUP),
     "pair_read_files": (catalog_jobs, catalog_sql.PAIR_READ_FILES),
+    "sample_history": (job_reports, job_sql.SAMPLE_HISTORY),
     "explain_failures": (job_reports, job_sql.EXPLAIN_FAILURES),
     "run_manifest": (job_reports, job_sql.RUN_MANIFEST),
     "job_status": (job_reports, job_sql.JOB_STATUS),
