@@ -49,7 +49,8 @@ def unescape_role(role: str) -> str:
 
 def place(out: np.ndarray, at: np.ndarray, strings: pa.Array) -> None:
     """Copies each string's bytes to its position ``at`` in ``out``."""
-    offsets = np.frombuffer(strings.buffers()[1], np.int32)[strings.offset : strings.offset + len(strings) + 1].astype(np.int64)
+    width = np.int64 if pa.types.is_large_string(strings.type) else np.int32
+    offsets = np.frombuffer(strings.buffers()[1], width)[strings.offset : strings.offset + len(strings) + 1].astype(np.int64)
     if not len(strings) or offsets[-1] == offsets[0]:
         return
     data, lengths = np.frombuffer(strings.buffers()[2], np.uint8), np.diff(offsets)

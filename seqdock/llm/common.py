@@ -1,4 +1,4 @@
-"""Shared pieces of the text operators: readers, folds, batches and row removal."""
+"""Shared pieces of the text operators: readers, folds, batches, row ids and row removal."""
 
 from __future__ import annotations
 
@@ -36,19 +36,34 @@ def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield batch.slice(start, ROWS_AT_ONCE)
 
 
-def remove_documents(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` without the ids in ``dropped``, and one row for each id that stays.
+ROW_ID = "_row_id"
 
-    ``dropped`` is stored first: Spark then knows its real size and broadcasts
-    it when small, so the texts stay where they are. Rows without an id stay.
-    Of rows that repeat an id, one stays; only those rows are shuffled for it.
+
+def with_row_ids(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with a number in ``ROW_ID`` that tells rows apart: its id, where no other row has it.
+
+    Rows that share an id, or have none, get a number beyond usual ids from id and text.
+    Only rows that say the same under one id then still share theirs.
     """
-    gone = stored(dropped.select(F.col(id_col).alias("_gone_id")).distinct(), "dropped-ids")
-    stay = docs.join(gone, docs[id_col] == gone["_gone_id"], "left_anti")
-    ids = docs.groupBy(F.col(id_col).alias("_many_id")).count().filter("_many_id is not null and count > 1")
-    many = stored(ids.select("_many_id"), "repeated-ids")
+    ids = docs.groupBy(F.col(id_col).alias("_many_id")).count().filter("_many_id is null or count > 1")
+    many = stored(ids.select("_many_id", F.lit(True).alias("_many")), "repeated-ids")
     if many.isEmpty():
-        return stay
-    once = stay.join(many, stay[id_col] == many["_many_id"], "left_anti")
-    again = stay.join(many, stay[id_col] == many["_many_id"], "left_semi").dropDuplicates([id_col])
-    return once.unionByName(again)
+        return docs.withColumn(ROW_ID, F.col(id_col).cast("long"))
+    stand_in = F.shiftrightunsigned(F.xxhash64(id_col, text_col), 2).bitwiseOR(F.lit(1 << 62))
+    rows = docs.join(many, docs[id_col].eqNullSafe(many["_many_id"]), "left")
+    return rows.withColumn(ROW_ID, F.when(F.col("_many"), stand_in).otherwise(F.col(id_col).cast("long"))).drop("_many_id", "_many")
+
+
+def remove_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``rows`` without those whose ``ROW_ID`` is in ``dropped``, and without that column.
+
+    ``dropped`` is stored first: Spark then knows its real size and broadcasts
+    it when small, so the texts stay where they are. Of rows that say the same under one
+    id, one stays; only those rows are shuffled for it.
+    """
+    gone = stored(dropped.select(F.col(dropped.columns[0]).alias("_gone_id")).distinct(), "dropped-ids")
+    stay = rows.join(gone, rows[ROW_ID] == gone["_gone_id"], "left_anti")
+    again = F.col(ROW_ID) >= 1 << 62
+    if stay.filter(again).isEmpty():
+        return stay.drop(ROW_ID)
+    return stay.filter(~again).unionByName(stay.filter(again).dropDuplicates([ROW_ID])).drop(ROW_ID)

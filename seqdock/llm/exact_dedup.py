@@ -12,7 +12,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqdock.llm.common import documents, remove_documents, whole_text
+from seqdock.llm.common import ROW_ID, documents, remove_rows, whole_text, with_row_ids
 from seqdock.session import stored, work_path
 
 
@@ -72,4 +72,5 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each distinct text, all columns unchanged."""
     index = DigestIndex(docs.sparkSession, work_path(docs.sparkSession, "digest-index"))
-    return remove_documents(docs, index.add(docs).filter("not kept"))
+    rows = with_row_ids(docs)
+    return remove_rows(rows, index.add(rows, ROW_ID).filter("not kept"))

@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqdock.llm.common import documents, fold, remove_documents, small_batches
+from seqdock.llm.common import ROW_ID, documents, fold, remove_rows, small_batches, with_row_ids
 
 UNDETERMINED = "und"
 HELD_OUT_FOLDS = 5
@@ -104,16 +104,17 @@ class LanguageModel:
             self.values[row] = self.cover(marked(word))
         return row
 
-    def cover(self, rest: str) -> np.ndarray:
+    def cover(self, word: str) -> np.ndarray:
         """Sums over the groups that cover a word; its familiarity is the mean over its letters."""
-        total, familiar, length = np.zeros(self.values.shape[1]), 0.0, len(rest)
-        while rest:
-            size = next((n for n in range(LONGEST_GROUP, 0, -1) if (False, rest[:n]) in self.known), 0)
+        total, familiar, at = np.zeros(self.values.shape[1]), 0.0, 0
+        while at < len(word):
+            sizes = range(min(LONGEST_GROUP, len(word) - at), 0, -1)
+            size = next((n for n in sizes if (False, word[at : at + n]) in self.known), 0)
             if size:
-                total += self.values[self.known[False, rest[:size]]]
-                familiar += min(size, len(rest)) ** 2 / LONGEST_GROUP
-            rest = rest[size or 1 :]
-        total[-1] = familiar / length
+                total += self.values[self.known[False, word[at : at + size]]]
+                familiar += size**2 / LONGEST_GROUP
+            at += size or 1
+        total[-1] = familiar / len(word)
         return total
 
     def predict(self, text: str | None) -> tuple[str, float, float]:
@@ -220,4 +221,5 @@ def keep_known_languages(docs: DataFrame, least_familiar: float = LEAST_FAMILIAR
     typical = identify(sample, model, "id").groupBy("lang_pred").agg(F.percentile_approx("familiar", 0.5, 1000).alias("typical"))
     limits = [F.when(F.col("lang_pred") == r["lang_pred"], least_familiar * r["typical"]) for r in typical.collect()]
     unclear = (F.col("lang_pred") == UNDETERMINED) | (F.col("familiar") < F.coalesce(*limits, F.lit(0.0)))
-    return remove_documents(docs, identify(docs, model).filter(unclear))
+    rows = with_row_ids(docs)
+    return remove_rows(rows, identify(rows, model, ROW_ID).filter(unclear))

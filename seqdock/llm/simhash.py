@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqdock.llm.common import documents, remove_documents, small_batches
+from seqdock.llm.common import ROW_ID, documents, remove_rows, small_batches, with_row_ids
 from seqdock.llm.graph import connected_components
 from seqdock.session import stored
 
@@ -170,4 +170,5 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with the smallest id of each group of near copies, all columns unchanged."""
-    return remove_documents(docs, near_duplicates(docs).filter("doc_id != component_id"))
+    rows = with_row_ids(docs)
+    return remove_rows(rows, near_duplicates(rows, id_col=ROW_ID).filter("doc_id != component_id"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from seqdock.llm import exact_dedup, simhash
 from seqdock.llm.graph import connected_components
 from seqdock.session import work_path
-from tests.llm.helpers import ENGLISH, SCHEMA, odd_documents
+from tests.llm.helpers import ENGLISH, GERMAN, SCHEMA, odd_documents
 
 
 def test_index_keeps_the_largest_id_and_remembers_earlier_batches(spark):
@@ -35,6 +35,15 @@ def test_one_row_of_each_text_stays(spark):
     assert exact_dedup.drop_exact_duplicates(docs.limit(0)).count() == 0
 
 
+def test_unique_texts_survive_when_their_id_repeats(spark):
+    other = GERMAN + "Und am Ende kommt noch ein ganz anderer Satz dazu."
+    rows = [(2, ENGLISH), (2, GERMAN), (9, ENGLISH), (None, other), (None, other), (None, "one two three four five six")]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in rows], SCHEMA)
+    for drop in (exact_dedup.drop_exact_duplicates, simhash.drop_near_duplicates):
+        kept = [r["text"] for r in drop(docs).collect()]
+        assert len(kept) == len(set(kept)) and {ENGLISH, GERMAN, "one two three four five six"} <= set(kept)
+
+
 def slow_components(marks: dict[int, int], max_bits: int) -> dict[int, int]:
     root = {i: i for i in marks}
     changed = True

@@ -128,3 +128,8 @@ def test_conversations_read_back_as_they_were(spark):
         assert learned == [text for role, text in own if role == "assistant"]
     assert chat.read_turns(found[9]["formatted"]) == [("assistant", "a"), ("assistant", "b")]
     assert chat.format_conversations(frame.limit(0)).count() == 0
+    spark.conf.set("spark.sql.execution.arrow.useLargeVarTypes", "true")
+    try:
+        assert {r["conv_id"]: r for r in chat.format_conversations(frame).collect()} == found
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.useLargeVarTypes")
