@@ -33,7 +33,7 @@ FREQUENT = 1e-5
 #: Rows of weights for hashed features, for each square root of the training tokens:
 #: like distinct words, contexts worth telling apart grow more slowly than the text.
 ROWS_PER_ROOT = 4
-ROUNDS, STEP, TOKENS_AT_ONCE = 2, 0.3, 1 << 10
+ROUNDS, STEP, TOKENS_AT_ONCE = 2, 0.3, 1 << 12
 #: Parts in which workers' weights are added up, and words a worker remembers.
 PARTS, REMEMBERED = 16, 500_000
 #: Runs of rows up to this length are added up side by side.
@@ -143,9 +143,9 @@ def featurize(documents: list[np.ndarray], vocabulary: Vocabulary) -> Features:
 
 
 def softmax(prior: np.ndarray, weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    scores = weights[rows[:, 0]]
+    scores = weights.take(rows[:, 0], axis=0, mode="clip")
     for k in range(1, rows.shape[1]):
-        scores += weights[rows[:, k]]
+        scores += weights.take(rows[:, k], axis=0, mode="clip")
     scores += prior
     scores -= scores.max(axis=1, keepdims=True)
     np.exp(scores, out=scores)
@@ -207,9 +207,11 @@ def train(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
 
     In each round workers start from the same weights and climb over their share of
     the texts. What they add to a row is averaged by how often each met it, and only
-    rows that a worker met are sent. Only sums of weights reach the driver.
+    rows that a worker met are sent. Only sums of weights reach the driver. There are as
+    many workers as cores: more would send more copies of the weights at no gain.
     """
     sc = texts.sparkSession.sparkContext
+    workers = sc.defaultParallelism
     words = sc.broadcast(vocabulary)
     rows, width = vocabulary.rows, vocabulary.width
     weights = np.zeros((2, rows, width), np.float32)
@@ -251,7 +253,7 @@ def train(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
 
         share = texts.filter(F.pmod(F.xxhash64("id"), F.lit(ROUNDS)) == turn).select("text")
         weights = weights.copy()
-        for _, *message in share.mapInArrow(run, schema).repartition(PARTS, "part").mapInArrow(add, schema).collect():
+        for _, *message in share.coalesce(workers).mapInArrow(run, schema).repartition(PARTS, "part").mapInArrow(add, schema).collect():
             at, _, added = unpacked(*message)
             weights.reshape(-1, width)[at] += added
     return weights

@@ -105,6 +105,18 @@ def test_context_tells_all_frequent_words_apart(spark):
     assert (found[0] - found[1]) / found[2] > 0.5
 
 
+def test_model_probabilities_add_up_to_one():
+    draw = np.random.default_rng(9)
+    counts = sorted(draw.integers(1, 500, 30).tolist(), reverse=True)
+    vocabulary = maxent.Vocabulary([*range(100, 130)], counts, sum(counts) + 40, 50)
+    weights = draw.normal(size=(2, vocabulary.rows, vocabulary.width)).astype(np.float32)
+    for context in ([], [3], [7, 0], [0, 5, 30]):
+        texts = [np.array([*context, word]) for word in range(31)]  # 0 stands for all rare words
+        features = maxent.featurize(texts, vocabulary)
+        last = np.cumsum([len(t) for t in texts]) - 1
+        assert np.sum(10 ** maxent.log_probabilities(weights, features, vocabulary)[last]) == pytest.approx(1, abs=1e-4)
+
+
 def test_scores_of_odd_rows(spark):
     docs = odd_documents(spark)
     found = maxent.score(docs, docs).collect()
