@@ -329,6 +329,30 @@ def orphan_output_folders(
     )
 
 
+def match_orphan_folders(job_requests: DataFrame, sample_rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """The sheet sample that each orphaned folder most likely belongs to, by the fewest changed characters.
+
+    Candidates are the samples of the job's sheet that have no folder in that run; each is
+    named ``project/id``. Of equally close ones the first in the sheet is taken. A folder is
+    compared with its run's candidates in place, so no table of pairs is made.
+    """
+    orphans = orphan_output_folders(job_requests, sample_rows, entries)
+    value = lambda name: F.coalesce(F.try_element_at("fields", F.lit(name)), F.lit(""))
+    samples = sample_rows.select("job_id", "row_no", value("Sample_ID").alias("sample_id"), value("Sample_Project").alias("project"))
+    runs = output_roots(job_requests, entries).join(orphans, ["job_id", "run_name"], "left_semi").select("job_id", "run_name", "root").distinct()
+    folder = join_path(F.col("root"), F.col("project"), F.col("sample_id"))
+    listed = entries.filter("is_dir").select("job_id", F.col("path").alias("folder"))
+    free = runs.join(samples, "job_id").withColumn("folder", folder).join(listed, ["job_id", "folder"], "left_anti")
+    candidates = free.groupBy("job_id", "run_name").agg(F.collect_list(F.struct("row_no", "sample_id", "project")).alias("candidates"))
+    name = F.array_join(F.slice(F.split("path", "/"), -2, 2), "/")
+    compared = lambda c: F.struct(
+        F.levenshtein("name", F.concat(c["project"], F.lit("/"), c["sample_id"])).alias("distance"), c["row_no"].alias("sample_no"),
+        c["sample_id"].alias("sample_id"), c["project"].alias("project"),
+    )
+    found = orphans.withColumn("name", name).join(candidates, ["job_id", "run_name"], "left").withColumn("best", F.array_min(F.transform("candidates", compared)))
+    return found.select("job_id", "run_name", "path", "best.sample_no", "best.sample_id", "best.project", "best.distance")
+
+
 def runs_without_outputs(job_requests: DataFrame, runs: DataFrame, entries: DataFrame) -> DataFrame:
     """Discovered runs of raw jobs with no ``<output_dir>/fastqFiles/<run>`` folder listed."""
     raw = job_requests.filter(F.col("source_kind") == "raw").select("job_id", "output_dir")

@@ -85,6 +85,12 @@ def orphan_output_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.orphan_output_folders(fac.jobs, fac.sample_rows, fac.tables.file_entries)
 
 
+def match_orphan_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Likely samples of output folders that no sheet names."""
+    fac = Facility(spark, tables_dir)
+    return catalog.match_orphan_folders(fac.jobs, fac.sample_rows, fac.tables.file_entries)
+
+
 def runs_without_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     fac = Facility(spark, tables_dir)
     return catalog.runs_without_outputs(fac.jobs, fac.runs, fac.tables.file_entries)

@@ -212,3 +212,23 @@ SELECT *, fastq_1 IS NOT NULL
           AND (fastq_2 IS NOT NULL OR count(fastq_2) OVER (PARTITION BY job_id, run_name) = 0) AS complete
 FROM pairs
 """
+
+MATCH_ORPHAN_FOLDERS = f"""
+WITH orphans AS ({ORPHAN_OUTPUT_FOLDERS}),
+sheet AS (
+    WITH {SAMPLE_ROWS_CTE}
+    SELECT job_id, row_no, coalesce(max(value) FILTER (name = 'Sample_ID'), '') AS sample_id,
+           coalesce(max(value) FILTER (name = 'Sample_Project'), '') AS project
+    FROM sample_cells GROUP BY job_id, row_no
+),
+pairs AS (
+    SELECT o.path, levenshtein(regexp_extract(o.path, '[^/]*/[^/]*$'), s.project || '/' || s.sample_id)::INTEGER AS distance, s.*
+    FROM orphans o JOIN sheet s ON s.job_id = o.job_id JOIN job_requests j ON j.job_id = o.job_id
+    WHERE NOT EXISTS (
+        SELECT 1 FROM file_entries e WHERE e.job_id = o.job_id AND e.is_dir AND e.path = concat_ws(
+            '/', j.output_dir || '/fastqFiles/' || o.run_name, nullif(s.project, ''), nullif(s.sample_id, '')))
+),
+best AS (SELECT DISTINCT ON (path) * FROM pairs ORDER BY path, distance, row_no)
+SELECT o.job_id, o.run_name, o.path, b.row_no AS sample_no, b.sample_id, b.project, b.distance
+FROM orphans o LEFT JOIN best b ON b.path = o.path
+"""

@@ -24,6 +24,7 @@ CASES = {
     "merge_lane_files": (catalog_jobs, catalog_sql.MERGE_LANE_FILES),
     "samples_missing_outputs": (catalog_jobs, catalog_sql.SAMPLES_MISSING_OUTPUTS),
     "orphan_output_folders": (catalog_jobs, catalog_sql.ORPHAN_OUTPUT_FOLDERS),
+    "match_orphan_folders": (catalog_jobs, catalog_sql.MATCH_ORPHAN_FOLDERS),
     "runs_without_outputs": (catalog_jobs, catalog_sql.RUNS_WITHOUT_OUTPUTS),
     "storage_by_project_rollup": (catalog_jobs, catalog_sql.STORAGE_BY_PROJECT_ROLLUP),
     "pair_read_files": (catalog_jobs, catalog_sql.PAIR_READ_FILES),
