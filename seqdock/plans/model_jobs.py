@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seqdock.operators import models
-from seqdock.sources.tables import Tables
+from seqdock.operators import models, tile_faults
+from seqdock.sources.tables import Tables, read_table
 
 
 def run_failure_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -17,3 +17,13 @@ def run_failure_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tile_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Anomaly score and flag of every tile against learned normal tile profiles."""
     return models.tile_anomaly_model(Tables(spark, tables_dir).clusters)
+
+
+def classify_tile_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The likely fault of every tile that wasn't inspected, or whose inspection is held out.
+
+    Inspections of runs whose flowcell ends in a letter are learned from.
+    """
+    t = Tables(spark, tables_dir)
+    learned = t.run_folders.filter(t.run_folders.flowcell.rlike("[A-Za-z]$"))
+    return tile_faults.classify_tile_faults(t.tile_metrics, read_table(spark, tables_dir, "tile_inspections"), learned)

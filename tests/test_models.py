@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from seqdock.operators import models
+from seqdock.operators import models, tile_faults
 from seqdock.plans import model_jobs
 
 
@@ -65,3 +65,35 @@ def test_tile_anomaly_flags_a_planted_bad_tile(spark):
     )
     flagged = models.tile_anomaly_model(clusters).filter("anomaly").select("run_name", "lane", "tile").collect()
     assert [tuple(r) for r in flagged] == [("R2", 2, 1105)]
+
+
+def test_tile_faults_are_named_on_held_out_runs(spark):
+    """Made-up runs: normal tiles, a dip, a low level with poor focus, and a fall towards the end."""
+    draw = random.Random(12)
+    metrics, verdicts = [], {}
+    for run in range(24):
+        base, blocks = draw.uniform(30, 37), draw.choice([6, 16])
+        for tile in range(40):
+            verdict = draw.choice(["ok"] * 6 + ["bubble", "defocus", "decay"])
+            series = [base - 0.3 * b + draw.gauss(0, 0.4) for b in range(blocks)]
+            if verdict == "bubble":
+                series[draw.randrange(blocks)] -= 9
+            elif verdict == "defocus":
+                series = [q - 6 for q in series]
+            elif verdict == "decay":
+                series = [q - 10 * (b / blocks) ** 3 for b, q in enumerate(series)]
+            focus = draw.gauss(48 if verdict == "defocus" else 62, 2)
+            odd = draw.random() < 0.02
+            metrics.append((len(metrics), f"run{run}", 1, tile, None if odd else focus, None if odd and run % 2 else series))
+            verdicts[f"run{run}", tile] = verdict
+    frame = spark.createDataFrame(metrics, "metric_id long, run_name string, lane int, tile int, focus double, quality array<double>")
+    looked_at = [(run, 1, tile, v) for (run, tile), v in verdicts.items()]
+    inspections = spark.createDataFrame(looked_at, "run_name string, lane int, tile int, verdict string")
+    learned = spark.createDataFrame([(f"run{i}",) for i in range(16)], "run_name string")
+    found = {(r["run_name"], r["tile"]): r["verdict"] for r in tile_faults.classify_tile_faults(frame, inspections, learned).collect()}
+    assert found.keys() == {key for key in verdicts if int(key[0][3:]) >= 16}
+    for fault in ("bubble", "defocus", "decay"):
+        true, named = {k for k in found if verdicts[k] == fault}, {k for k, v in found.items() if v == fault}
+        assert len(true & named) >= 0.8 * max(len(true), len(named)) > 0
+    untaught = tile_faults.classify_tile_faults(frame, inspections.limit(0), learned).select("verdict").distinct().collect()
+    assert [r["verdict"] for r in untaught] == ["ok"]
