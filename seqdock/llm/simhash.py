@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqdock.llm.common import ROW_ID, documents, remove_rows, small_batches, with_row_ids
-from seqdock.llm.graph import connected_components
+from seqdock.operators.graph import connected_components
 from seqdock.session import stored
 
 BITS = 64

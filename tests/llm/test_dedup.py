@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from seqdock.llm import exact_dedup, simhash
-from seqdock.llm.graph import connected_components
+from seqdock.operators.graph import connected_components
 from seqdock.session import work_path
 from tests.llm.helpers import ENGLISH, GERMAN, SCHEMA, odd_documents
 
