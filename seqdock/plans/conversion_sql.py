@@ -503,3 +503,47 @@ SELECT r.job_id, r.run_name, c.read_label,
        coalesce(c.reads, 0) AS reads, coalesce(c.bases, 0)::BIGINT AS bases
 FROM runs_to_convert r LEFT JOIN counts c USING (run_name)
 """
+
+# Reads of a spot reach each other over equal reads at most 100 apart.
+OPTICAL_DUPLICATES = f"""
+WITH RECURSIVE {FIRST_READS_CTE},
+placed AS (SELECT f.*, c.lane, c.tile, c.x, c.y FROM first_reads f JOIN clusters c USING (cluster_id) WHERE f.sequence IS NOT NULL),
+near AS (
+    SELECT a.cluster_id AS a, b.cluster_id AS b
+    FROM placed a JOIN placed b USING (job_id, run_name, sample_no, lane, tile, sequence)
+    WHERE (a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) <= 10000
+),
+reached AS (SELECT a, b FROM near UNION SELECT r.a, n.b FROM reached r JOIN near n ON n.a = r.b),
+spots AS (SELECT a AS cluster_id, min(b) AS spot FROM reached GROUP BY a)
+SELECT job_id, run_name, sample_no, count(*) AS reads, count(*) - count(DISTINCT sequence) AS duplicates,
+       count(*) - count(DISTINCT spot) AS optical, 100.0 * (count(*) - count(DISTINCT spot)) / count(*) AS optical_pct
+FROM placed JOIN spots USING (cluster_id) GROUP BY job_id, run_name, sample_no
+"""
+
+RECALIBRATE_QUALITIES = f"""
+WITH {DEMUX_CTE},
+index_segments AS (
+    SELECT cluster_id, seq, qual, row_number() OVER (PARTITION BY cluster_id ORDER BY read_no) AS k FROM segments WHERE kind = 'index'
+),
+known AS (
+    SELECT r.instrument, g.seq, g.qual, CASE g.k WHEN 1 THEN s.bc1 ELSE s.bc2 END AS barcode
+    FROM demux d JOIN dsamples s USING (job_id, sample_no) JOIN index_segments g USING (cluster_id) JOIN run_folders r USING (run_name)
+    WHERE g.k <= 2 AND g.qual IS NOT NULL
+),
+places AS (SELECT *, unnest(range(1, length(barcode) + 1))::INTEGER AS i FROM known),
+errors AS (
+    SELECT instrument, ascii(substr(qual, i, 1)) - 33 AS q, count(*) AS n, count(*) FILTER (substr(seq, i, 1) <> substr(barcode, i, 1)) AS k
+    FROM places WHERE substr(seq, i, 1) IN ('A', 'C', 'G', 'T') GROUP BY ALL
+),
+rates AS (
+    SELECT i.instrument, q, (coalesce(k, 0) + 100 * pow(10, -q / 10)) / (coalesce(n, 0) + 100) AS rate
+    FROM (SELECT DISTINCT instrument, unnest(range(0, 42)) AS q FROM run_folders) i LEFT JOIN errors USING (instrument, q)
+),
+corrected AS (
+    SELECT instrument, string_agg(chr((q + 33)::INTEGER), '' ORDER BY q) AS reported,
+           string_agg(chr(greatest(2, least(41, round(-10 * log10(rate))))::INTEGER + 33), '' ORDER BY q) AS better
+    FROM rates GROUP BY instrument
+)
+SELECT c.cluster_id, CASE WHEN x.better IS NULL THEN c.quals ELSE translate(c.quals, x.reported, x.better) END AS quals
+FROM clusters c LEFT JOIN run_folders r USING (run_name) LEFT JOIN corrected x USING (instrument) WHERE c.quals IS NOT NULL
+"""

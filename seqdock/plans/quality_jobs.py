@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seqdock.operators import demux_reports as dr
-from seqdock.operators import foreign_barcodes, quality, sheets
+from seqdock.operators import conversion, duplicate_spots, foreign_barcodes, quality, recalibration, sample_shares, sheets
 from seqdock.plans.context import Facility
+from seqdock.session import work_path
 
 
 def quality_by_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,3 +110,26 @@ def index_carryover(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Undetermined clusters with barcodes of the previous run on the same instrument."""
     fac = Facility(spark, tables_dir)
     return foreign_barcodes.index_carryover(fac.demux, fac.tables.run_folders, fac.demux_samples)
+
+
+def estimate_sample_shares(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each sample's share of a run, from all index reads and their qualities.
+
+    Also writes each cluster's most probable sample to ``out_dir``, by default in the shared work folder.
+    """
+    fac = Facility(spark, tables_dir)
+    runs = fac.tables.run_folders.select("run_name", "job_id")
+    return sample_shares.estimate_sample_shares(fac.segmented, fac.demux_samples, runs, out_dir or work_path(spark, "probable-samples"))
+
+
+def optical_duplicates(spark: SparkSession, tables_dir: str, clusters: DataFrame | None = None) -> DataFrame:
+    """Duplicates from one spot read twice, told from others; ``clusters`` replaces the table of that name."""
+    fac = Facility(spark, tables_dir)
+    segmented = fac.segmented if clusters is None else conversion.cut_segments(clusters, fac.layouts)
+    return duplicate_spots.optical_duplicates(fac.demuxed(segmented=segmented))
+
+
+def recalibrate_qualities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Qualities of all clusters, corrected by the errors found in known barcodes."""
+    fac = Facility(spark, tables_dir)
+    return recalibration.recalibrate_qualities(fac.tables.clusters, fac.demux, fac.demux_samples, fac.tables.run_folders)

@@ -26,6 +26,8 @@ CASES = {
     "index_carryover": (quality_jobs, conversion_sql.INDEX_CARRYOVER),
     "trim_adapters": (conversion_jobs, conversion_sql.TRIM_ADAPTERS),
     "convert_sheetless_runs": (conversion_jobs, conversion_sql.CONVERT_SHEETLESS_RUNS),
+    "optical_duplicates": (quality_jobs, conversion_sql.OPTICAL_DUPLICATES),
+    "recalibrate_qualities": (quality_jobs, conversion_sql.RECALIBRATE_QUALITIES),
     "index_hopping_pairs": (quality_jobs, conversion_sql.INDEX_HOPPING_PAIRS),
 }
 
