@@ -33,21 +33,26 @@ def sheet_barcodes(sample_rows: DataFrame) -> DataFrame:
     return own.join(longer.select("job_id", "barcode").distinct(), ["job_id", "barcode"], "left_anti")
 
 
-def find_swapped_sheets(clusters: DataFrame, run_folders: DataFrame, sample_rows: DataFrame) -> DataFrame:
-    """Per run, how many clusters its own sheet fits, and the other job's sheet that fits most."""
+def index_counts(clusters: DataFrame, run_folders: DataFrame) -> DataFrame:
+    """How many passing clusters of each run have which first index read, of so many ``cycles``."""
     place = F.array_position("index_read", True).cast("int")
     before = F.aggregate(F.slice("read_cycles", F.lit(1), place - 1), F.lit(0), lambda total, c: total + c)
     runs = run_folders.filter(F.col("read_cycles").isNotNull() & (place > 0)).select(
         "run_name", "job_id", (before + 1).alias("start"), F.try_element_at("read_cycles", place).alias("cycles")
     )
     runs = lookup_table(runs, "index-reads")
-    counts = stored(
+    return stored(
         clusters.filter(F.coalesce("passed_filter", F.lit(True)))
         .join(runs, "run_name")
-        .groupBy("run_name", "job_id", F.substring("bases", F.col("start"), F.col("cycles")).alias("index"))
+        .groupBy("run_name", "job_id", "cycles", F.substring("bases", F.col("start"), F.col("cycles")).alias("index"))
         .agg(F.count("*").alias("n")),
         "index-counts",
     )
+
+
+def find_swapped_sheets(clusters: DataFrame, run_folders: DataFrame, sample_rows: DataFrame) -> DataFrame:
+    """Per run, how many clusters its own sheet fits, and the other job's sheet that fits most."""
+    counts = index_counts(clusters, run_folders)
     barcodes = stored(sheet_barcodes(sample_rows), "competing-barcodes")
     by_barcode = (
         counts.select("run_name", "n", F.explode(_beginnings(F.col("index"), barcodes)).alias("barcode"))
