@@ -6,6 +6,8 @@ import gzip
 import os
 from collections import defaultdict
 
+import pytest
+
 from seqdock.operators import conversion
 from seqdock.operators.fastq_io import write_fastq
 from seqdock.plans.context import Facility
@@ -66,3 +68,18 @@ def test_publish_moves_parts_into_output_trees(spark, medium_dir, tmp_path):
         if r.sample_no == 0:
             assert os.path.basename(r.path).startswith("Undetermined_S0_")
     assert not any(n.endswith(".gz") for _, _, names in os.walk(tmp_path / "fastq") for n in names)
+
+
+def test_files_of_an_earlier_write_stay_alone(spark, tmp_path):
+    row = (1, "job", "run/1", 2, "R1", "@r\nACGT\n+\nFFFF\n", 1, 1101)
+    records = spark.createDataFrame(
+        [row], "cluster_id long, job_id string, run_name string, sample_no int, read_label string, record string, lane int, tile int"
+    )
+    (file,) = write_fastq(records, str(tmp_path)).collect()
+    assert (file.job_id, file.run_name, file.sample_no, file.read_label) == row[1:5]
+    assert "/run_name=run%2F1/" in file.path and os.path.getsize(file.path) == file.bytes
+    with pytest.raises(FileExistsError):
+        write_fastq(records, str(tmp_path))
+    with gzip.open(file.path, "rt") as fh:
+        assert fh.read() == row[5]
+    assert [n for _, _, names in os.walk(tmp_path) for n in names] == [os.path.basename(file.path)]
