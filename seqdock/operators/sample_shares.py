@@ -6,8 +6,9 @@ maximisation then finds the shares under which all clusters of a run are likelie
 
 Likelihoods are worked out once, by a matrix product per block of clusters. A sheet is
 small, so a cluster can be compared with all its samples. Clusters of large jobs are
-spread over many groups. Each round reads only what is left of these likelihoods and
-adds one number per sample and task.
+spread over many groups. Most runs are small, and each of these is then estimated by one
+task. For larger ones, each round reads only what is left of these likelihoods and adds one
+number per sample and task.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ NEGLIGIBLE = 1e-12
 GAP = 5e-4
 CLUSTERS_PER_GROUP = 200_000
 BLOCK = 20_000
+#: A run with more likelihoods than this is estimated by many tasks.
+LIKELIHOODS_PER_TASK = 2_000_000
 
 LIKELIHOODS = "cluster_id long, run_name string, sample_nos array<int>, weights array<double>"
 
@@ -130,6 +133,19 @@ def _improved(likelihoods: DataFrame, shares: DataFrame) -> DataFrame:
     )
 
 
+def _run_shares(likelihoods: pd.DataFrame, shares: pd.DataFrame) -> pd.DataFrame:
+    """All rounds of one run."""
+    now = np.array(shares["shares"].iloc[0], dtype=float)
+    cluster = np.repeat(np.arange(len(likelihoods)), likelihoods["sample_nos"].str.len())
+    sample, weight = np.concatenate(likelihoods["sample_nos"].tolist()), np.concatenate(likelihoods["weights"].tolist())
+    gap = np.inf
+    while gap > GAP:
+        total = np.bincount(cluster, now[sample] * weight)
+        factor = np.bincount(sample, weight / total[cluster], minlength=len(now)) / len(likelihoods)
+        now, gap = now * factor, np.log(factor.max())
+    return shares.assign(shares=[[None if np.isnan(s) else s for s in now.tolist()]], gap=gap)
+
+
 def estimate_shares(likelihoods: DataFrame, runs: DataFrame, barcodes: DataFrame) -> DataFrame:
     """Likeliest shares of each run: ``run_name``, ``clusters`` and ``shares``.
 
@@ -138,12 +154,19 @@ def estimate_shares(likelihoods: DataFrame, runs: DataFrame, barcodes: DataFrame
     Runs leave the rounds as soon as they are near enough to their maximum.
     """
     listed = barcodes.groupBy("job_id").agg(F.collect_set("sample_no").alias("listed"))
-    counts = likelihoods.groupBy("run_name").agg(F.count("*").alias("clusters")).join(runs, "run_name").join(listed, "job_id", "left")
+    counts = likelihoods.groupBy("run_name").agg(
+        F.count("*").alias("clusters"), F.sum(F.size("sample_nos")).alias("likelihoods")
+    ).join(runs, "run_name").join(listed, "job_id", "left")
     known = F.array_union(F.array(F.lit(UNLISTED)), F.coalesce("listed", F.array().cast("array<int>")))
     even = F.transform(F.sequence(F.lit(0), F.array_max("known")), lambda n: F.when(F.array_contains("known", n), 1 / F.size("known")))
-    shares = lookup_table(
-        counts.withColumn("known", known).select("run_name", "clusters", even.alias("shares"), F.lit(float("inf")).alias("gap")), "shares"
+    start = stored(
+        counts.withColumn("known", known).select("run_name", "likelihoods", "clusters", even.alias("shares"), F.lit(float("inf")).alias("gap")), "even-shares"
     )
+    large = F.col("likelihoods") > LIKELIHOODS_PER_TASK
+    small = start.filter(~large).drop("likelihoods")
+    own = likelihoods.join(small.select("run_name"), "run_name", "left_semi").groupBy("run_name")
+    done = own.cogroup(small.groupBy("run_name")).applyInPandas(_run_shares, small.schema)
+    shares = lookup_table(done.unionByName(start.filter(large).drop("likelihoods")), "shares")
     while not shares.filter(F.col("gap") > GAP).isEmpty():
         better = _improved(likelihoods, shares.filter(F.col("gap") > GAP))
         shares = lookup_table(better.unionByName(shares.filter(F.col("gap") <= GAP)), "shares")
