@@ -8,9 +8,8 @@ is, whichever language is the likeliest.
 
 from __future__ import annotations
 
-import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import batched
 
 import numpy as np
@@ -20,15 +19,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqdock.llm.common import ROW_ID, documents, fold, remove_rows, small_batches, with_row_ids
+from seqdock.session import stored
 
 UNDETERMINED = "und"
 HELD_OUT_FOLDS = 5
-#: About so many labelled documents, picked by a hash of their id, train the model.
-TRAINING_DOCUMENTS = 10_000
-#: About so many of each language, or all that it has, are among them even if that makes more.
-LEAST_OF_EACH = 500
-#: Occurrences in those that make a word or letter group known.
+#: A word or letter group is known if it occurs so often in a language,
 LEAST_SEEN = 5
+#: and makes up this share of the language's words, so the model stays small however large the corpus is.
+LEAST_SHARE = 5e-6
+#: Different words or letter groups that a task counts before it hands them on.
+COUNTED_AT_ONCE = 300_000
 LONGEST_GROUP = 5
 SMOOTHING = 0.5
 #: The score is the certainty that this many words of the text's kind would give.
@@ -135,50 +135,41 @@ class LanguageModel:
         return self.languages[best], float(certainty[best] / certainty.sum()), float(familiar)
 
 
-def training_sample(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """``id``, ``text`` and ``lang`` of about ``TRAINING_DOCUMENTS`` rows that have a text and a language.
+COUNTS = "lang string, unit string, size int, n long"
 
-    Rare languages have a fixed least number among them, however large the corpus is.
-    """
-    rows = labelled.select(
-        F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
-    ).filter("text is not null and lang is not null")
-    found = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    share = TRAINING_DOCUMENTS / max(1, sum(found.values()))
-    limit = lambda part: F.lit(math.ceil(min(1.0, part) * (1 << 20)))
-    rare = [F.when(F.col("lang") == lang, limit(LEAST_OF_EACH / n)) for lang, n in found.items() if share < min(1.0, LEAST_OF_EACH / n)]
-    return rows.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < F.coalesce(*rare, limit(share)))
 
+def count_units(batches: Iterator[pa.RecordBatch], units: Callable[..., Iterable[tuple[str, int]]], words: bool) -> Iterator[pa.RecordBatch]:
+    """Adds up what ``units`` finds in each row; a row's language comes first. Words have size 0."""
+    counts: dict[str, Counter] = defaultdict(Counter)
 
-def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Learns from a sample of the rows that have a text and a language, so the model stays small."""
-    return learn(training_sample(labelled, id_col, text_col, lang_col))
+    def counted() -> Iterator[pa.RecordBatch]:
+        for lang, own in counts.items():
+            sizes = [0 if words else len(unit) for unit in own]
+            columns = [pa.array([lang] * len(own), pa.string()), pa.array(own.keys(), pa.string()), pa.array(sizes, pa.int32()), pa.array(own.values(), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "unit", "size", "n"])
+        counts.clear()
 
+    for batch in small_batches(batches):
+        for lang, *row in zip(*(column.to_pylist() for column in batch.columns)):
+            own = counts[lang]
+            for unit, n in units(*row):
+                own[unit] += n
+        if sum(map(len, counts.values())) > COUNTED_AT_ONCE:
+            yield from counted()
+    yield from counted()
 
-def learn(sample: DataFrame) -> LanguageModel:
-    """A model of every row of ``sample``."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words: dict[str, Counter] = defaultdict(Counter)
-        for batch in small_batches(batches):
-            for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words[lang].update(words_of(text))
-        for lang, own in words.items():
-            groups: Counter = Counter()
-            for word, n in own.items():
-                for group in letter_groups(word):
-                    groups[group] += n
-            for kind, counts in ((True, own), (False, groups)):
-                units = list(counts)
-                sizes = [0 if kind else len(u) for u in units]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(units)), pa.array(units, pa.string()), pa.array(sizes, pa.int32()), pa.array(counts.values(), pa.int64())],
-                    ["lang", "unit", "size", "n"],
-                )
-
-    counts = sample.select("text", "lang").mapInArrow(run, "lang string, unit string, size int, n long")
-    common = counts.groupBy("lang", "unit", "size").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST_SEEN)
-    return LanguageModel([tuple(r) for r in common.collect()])
+def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
+    """Learns from every row that has a text and a language."""
+    rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).filter("text is not null and lang is not null")
+    add_up = lambda counts: counts.groupBy("lang", "unit", "size").agg(F.sum("n").alias("n"))
+    in_text = lambda text: Counter(words_of(text)).items()
+    in_word = lambda word, n: ((group, n) for group in letter_groups(word))
+    words = stored(add_up(rows.mapInArrow(lambda batches: count_units(batches, in_text, True), COUNTS)), "word-counts")
+    groups = add_up(words.select("lang", "unit", "n").mapInArrow(lambda batches: count_units(batches, in_word, False), COUNTS))
+    least = words.groupBy("lang").agg(F.greatest(F.lit(LEAST_SEEN), F.sum("n") * LEAST_SHARE).alias("least"))
+    common = words.unionByName(groups).join(F.broadcast(least), "lang").filter("n >= least")
+    return LanguageModel([tuple(r) for r in common.select("lang", "unit", "size", "n").collect()])
 
 
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -216,10 +207,10 @@ def keep_known_languages(docs: DataFrame, least_familiar: float = LEAST_FAMILIAR
     Such a text is much less familiar than labelled ones of the language it is nearest
     to. One that mixes known languages is familiar, and stays.
     """
-    sample = training_sample(docs)
-    model = learn(sample)
-    typical = identify(sample, model, "id").groupBy("lang_pred").agg(F.percentile_approx("familiar", 0.5, 1000).alias("typical"))
+    rows = with_row_ids(docs)
+    found = stored(identify(rows, train(docs), ROW_ID), "languages")
+    labelled = rows.filter("text is not null and lang is not null").select(F.col(ROW_ID).alias("doc_id"))
+    typical = found.join(labelled, "doc_id", "left_semi").groupBy("lang_pred").agg(F.percentile_approx("familiar", 0.5, 10_000).alias("typical"))
     limits = [F.when(F.col("lang_pred") == r["lang_pred"], least_familiar * r["typical"]) for r in typical.collect()]
     unclear = (F.col("lang_pred") == UNDETERMINED) | (F.col("familiar") < F.coalesce(*limits, F.lit(0.0)))
-    rows = with_row_ids(docs)
-    return remove_rows(rows, identify(rows, model, ROW_ID).filter(unclear))
+    return remove_rows(rows, found.filter(unclear))

@@ -35,6 +35,14 @@ def test_rare_languages_are_learned_from_large_corpora(spark):
     assert model.predict("το σπίτι")[0] == "el" and model.predict("the house")[0] == "en"
 
 
+def test_every_labelled_text_is_learned_from(spark):
+    docs = spark.range(200_000).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") % 5000 == 7, "a quagga").otherwise("the house").alias("text"), F.lit("en").alias("lang")
+    )
+    model = language.train(docs)
+    assert (True, "quagga") in model.known and (False, "quagg") in model.known
+
+
 def test_only_texts_in_known_languages_stay(spark, medium_dir):
     docs = language.documents(spark, medium_dir)
     mixed = " ".join(r["text"][:1500] for r in docs.filter("lang is not null and length(text) > 1500").dropDuplicates(["lang"]).collect())
