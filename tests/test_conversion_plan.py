@@ -31,3 +31,11 @@ def test_lookups_of_half_a_million_samples_are_still_broadcast(spark):
     )
     lookup = stored(conversion.barcode_lookup(samples, jobs), "lookup")
     assert int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= BROADCAST_BYTES
+
+
+def tasks_with_rows(df):
+    return df.select(F.spark_partition_id()).distinct().count()
+
+
+def test_sheets_are_parsed_by_many_tasks(spark, medium_dir):
+    assert tasks_with_rows(Facility(spark, medium_dir).sheet_lines) > 1
