@@ -2,12 +2,14 @@
 
 A quality line may begin with ``@`` or ``+`` like other lines, so a record's end is told
 by what follows: after a quality line comes the next header, after a header come bases,
-which never begin with ``@``. Spark reads the files, from any store that it knows. Each
-gzip file is read by one task from start to end.
+which never begin with ``@``. Each gzip file is read by one task from start to end. Files
+are dealt to tasks at random, so the largest don't meet in one. Spark lists them and also
+reads those in a store that can't be opened like a folder.
 """
 
 from __future__ import annotations
 
+import gzip
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -15,9 +17,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqdock.session import local_path
+
 #: Lines put together when they belong to no record.
 MOST_STRAY = 1000
 RECORD = "file string, header string, seq string, qual string, broken string"
+#: Characters read at once.
+CHUNK = 1 << 20
 
 
 def begins_record(lines: list[str], i: int) -> bool:
@@ -51,6 +57,11 @@ def take_records(lines: list[str], last: bool) -> tuple[list[tuple], int]:
     return found, i
 
 
+def as_batch(rows: list[tuple]) -> pa.RecordBatch:
+    names = [part.split()[0] for part in RECORD.split(", ")]
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in [*zip(*rows)] or [[]] * len(names)], names)
+
+
 def read_fastq(spark: SparkSession, path: str) -> DataFrame:
     """All records of the ``*.gz`` files at any depth below ``path``.
 
@@ -60,16 +71,32 @@ def read_fastq(spark: SparkSession, path: str) -> DataFrame:
     A broken record doesn't affect its neighbours.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def from_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for file, place in zip(*(c.to_pylist() for c in batch.columns)):
+                with gzip.open(local_path(place), "rt", encoding="utf-8-sig", errors="replace", newline="\n") as text:
+                    lines, more = [], True
+                    while more:
+                        more = text.readlines(CHUNK)
+                        lines += [v.removesuffix("\n").removesuffix("\r") for v in more]
+                        found, taken = take_records(lines, last=not more)
+                        lines = lines[taken:]
+                        held += [(file, *record) for record in found]
+                        size += sum(map(len, more))
+                        if size >= CHUNK:
+                            yield as_batch(held)
+                            held, size = [], 0
+        yield as_batch(held)
+
+    def from_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file, lines = None, []
 
         def records(last: bool) -> pa.RecordBatch:
             nonlocal lines
             found, taken = take_records(lines, last)
             lines = lines[taken:]
-            columns = [*zip(*found)] or [[]] * 4
-            names = [part.split()[0] for part in RECORD.split(", ")]
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in ([file] * len(found), *columns)], names)
+            return as_batch([(file, *record) for record in found])
 
         for batch in batches:
             if not batch.num_rows:
@@ -84,5 +111,9 @@ def read_fastq(spark: SparkSession, path: str) -> DataFrame:
                 begin = end
         yield records(last=True)
 
-    text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.gz").text(path)
-    return text.select(F.col("_metadata.file_path").alias("file"), "value").mapInArrow(run, RECORD)
+    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.gz")
+    file = F.col("_metadata.file_path").alias("file")
+    if "://" in local_path(path):  # a store that only Spark can read from
+        return reader.option("lineSep", "\n").text(path).select(file, "value").mapInArrow(from_lines, RECORD)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return reader.format("binaryFile").load(path).select(file, "path").repartition(tasks, "path").mapInArrow(from_files, RECORD)

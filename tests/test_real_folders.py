@@ -7,6 +7,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from seqdock.operators import catalog
 from seqdock.operators.fastq_io import publish_fastq
@@ -109,3 +110,10 @@ def test_import_keeps_good_reads_and_sets_broken_ones_apart(spark, tmp_path):
     quarantine = spark.read.parquet(f"{out}/ok=false").collect()
     assert len(quarantine) == sum(not w[3] for w in want.values()) and all(r["broken"].startswith("@") for r in quarantine)
     assert read_fastq(spark, str(tmp_path / "in")).filter("broken is null").count() == len(want) - len(quarantine)
+
+
+def test_large_files_are_read_by_several_tasks(spark, tmp_path):
+    for i in range(64):  # made-up reads; every eighth file is large
+        (tmp_path / f"{i}.fastq.gz").write_bytes(gzip.compress(b"@1 1:1\nACGT\n+\nIIII\n" * (1 if i % 8 else 5000)))
+    files = read_fastq(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).groupBy("file", "task").count().collect()
+    assert len(files) == 64 and len({r["task"] for r in files if r["count"] == 5000}) > 1
