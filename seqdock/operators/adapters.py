@@ -36,17 +36,23 @@ def trim_segments(demuxed: DataFrame, adapters: DataFrame) -> DataFrame:
     Segments gain ``trimmed``, the letters removed; index segments stay whole.
     """
 
-    def trim(segment: Column, i: Column) -> Column:
+    def measure(segment: Column, i: Column) -> Column:
         reads_before = F.size(F.filter(F.slice("segs", F.lit(1), i), lambda s: s["kind"] == "read"))
         adapter = F.when(reads_before == 0, F.col("a1")).otherwise(F.col("a2"))
         keep = F.when(segment["kind"] == "read", kept_length(segment["seq"], adapter)).otherwise(F.length(segment["seq"]))
+        return F.struct(segment.alias("whole"), keep.alias("keep"))
+
+    def trim(measured: Column) -> Column:
+        segment, keep = measured["whole"], measured["keep"]
         return F.struct(
             segment["read_no"].alias("read_no"), segment["kind"].alias("kind"),
             F.left(segment["seq"], keep).alias("seq"), F.left(segment["qual"], keep).alias("qual"),
             (F.length(segment["seq"]) - keep).alias("trimmed"),
         )
 
-    return demuxed.join(adapters, "job_id").withColumn("segs", F.transform("segs", trim)).drop("a1", "a2")
+    # In two steps, since an expression used three times within one would be computed three times.
+    cut = F.transform(F.transform("segs", measure), trim)
+    return demuxed.join(adapters, "job_id").withColumn("segs", cut).drop("a1", "a2")
 
 
 def trimmed_reads(trimmed: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from seqdock.operators import conversion
+from seqdock.plans import conversion_jobs
 from seqdock.plans.context import Facility
 from seqdock.session import BROADCAST_BYTES, stored
 
@@ -39,3 +40,8 @@ def tasks_with_rows(df):
 
 def test_sheets_are_parsed_by_many_tasks(spark, medium_dir):
     assert tasks_with_rows(Facility(spark, medium_dir).sheet_lines) > 1
+
+
+def test_trimmed_clusters_are_read_back_instead_of_assigned_again(spark, medium_dir, tmp_path):
+    files = conversion_jobs.trim_adapters(spark, medium_dir, str(tmp_path / "out")).inputFiles()
+    assert files and not any("/clusters.parquet" in f for f in files)
