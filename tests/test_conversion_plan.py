@@ -42,6 +42,12 @@ def test_sheets_are_parsed_by_many_tasks(spark, medium_dir):
     assert tasks_with_rows(Facility(spark, medium_dir).sheet_lines) > 1
 
 
+def test_masks_are_parsed_by_many_tasks(spark, medium_dir):
+    fac = Facility(spark, medium_dir)
+    lengths = conversion.first_barcode_lengths(fac.sample_rows)
+    assert tasks_with_rows(conversion.run_layouts(fac.jobs, fac.tables.run_folders, fac.options, lengths)) > 1
+
+
 def test_trimmed_clusters_are_read_back_instead_of_assigned_again(spark, medium_dir, tmp_path):
     files = conversion_jobs.trim_adapters(spark, medium_dir, str(tmp_path / "out")).inputFiles()
     assert files and not any("/clusters.parquet" in f for f in files)
