@@ -1,8 +1,10 @@
 """Language-model scores by a hashed maximum-entropy model over word counts.
 
-A word's probability given the words before it is the product of its class's and
-its own within the class. Each is a softmax that starts from the words' counts and
-adds weights that hashed n-gram and skip features share. The model tells all frequent
+Frequent words are the leaves of a tree with up to three choices, the most frequent ones
+only one choice away. A word's probability
+given the words before it is the product of the choices that lead to it, so a token costs a
+few dozen weights instead of thousands. Each choice is a softmax that starts from the words'
+counts and adds weights that hashed n-gram and skip features share. The model tells all frequent
 words apart; the rare ones split what it leaves them by their counts in the corpus,
 which cover every training token.
 """
@@ -32,12 +34,16 @@ SMOOTHING = 0.1
 FREQUENT = 1e-5
 #: Rows of weights for hashed features, for each square root of the training tokens:
 #: like distinct words, contexts worth telling apart grow more slowly than the text.
-ROWS_PER_ROOT = 4
+ROWS_PER_ROOT = 16
+#: Most choices that lead to a word, and tables of weights: one for the first choice, one for all later ones.
+LEVELS, TABLES = 3, 2
 ROUNDS, STEP, TOKENS_AT_ONCE = 2, 0.3, 1 << 12
 #: Parts in which workers' weights are added up, and words a worker remembers.
 PARTS, REMEMBERED = 16, 500_000
 #: Runs of rows up to this length are added up side by side.
-SHORT_RUN = 8
+SHORT_RUN = 32
+#: Bounds of a branch's score, whose exponential is then a normal number.
+LEAST, MOST = -80, 80
 
 
 def word_key(word: bytes) -> int:
@@ -74,8 +80,23 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
+class Remembered(dict):
+    """Each word's place or key, looked up when it is first met."""
+
+    def __init__(self, places: dict[int, int]):
+        self.places = places
+
+    def __missing__(self, word: bytes) -> int:
+        key = word_key(word)
+        self[word] = place = self.places.get(key, key)
+        return place
+
+
 class Vocabulary:
-    """Frequent words by falling count, dealt in this order to about as many classes as each class has words."""
+    """Frequent words by falling count, in this order the leaves of a tree whose nodes all have ``width`` branches.
+
+    The first half of the root's branches have a single leaf each, so one choice settles these words.
+    """
 
     def __init__(self, keys: list[int], counts: list[int], tokens: int, words: int):
         self.places = {key: i for i, key in enumerate(keys)}
@@ -83,26 +104,30 @@ class Vocabulary:
         #: Tokens and words, with one unseen, that share the probability of all rare words.
         self.other_total = tokens - self.counts.sum() + SMOOTHING * (words - len(keys) + 1)
         self.start = len(keys) + 1  # stands before the first word
-        self.width = math.ceil(math.sqrt(self.start))
+        self.width = math.ceil((2 * self.start) ** (1 / LEVELS))
+        own, below = self.width // 2, self.width ** (LEVELS - 1)
+        #: The first leaf that more than one choice leads to, and each word's leaf.
+        self.deep, places = own * below, np.arange(self.start)
+        self.leaves = np.where(places < own, places * below, self.deep + places - own)
         self.rows = math.ceil(ROWS_PER_ROOT * math.sqrt(tokens)) + 1
-        mass = np.full((self.width, self.width), 1e-30)
-        mass.flat[: self.start] = [self.other_total, *(self.counts + SMOOTHING)]
-        #: What the counts alone say of classes, and of the words in each.
-        self.class_prior, self.word_prior = np.log(mass.sum(axis=1)).astype(np.float32), np.log(mass).astype(np.float32)
-        self.remembered: dict[bytes, int] = {}
+        mass = np.full(self.width**LEVELS, 1e-30)
+        mass[self.leaves] = [self.other_total, *(self.counts + SMOOTHING)]
+        #: What the counts alone say of the branches at each node of each level.
+        self.priors = [
+            np.log(m / m.sum(axis=1, keepdims=True)).astype(np.float32)
+            for m in (mass.reshape(self.width**level, self.width, -1).sum(axis=2) for level in range(LEVELS))
+        ]
+        self.remembered: Remembered | None = None
 
     def find(self, text: bytes) -> np.ndarray:
         """The place of each token's word, or its key if it isn't frequent."""
-        tokens, known = tokens_of(text), self.remembered
-        if len(known) > REMEMBERED:
-            known.clear()
-        for word in set(tokens).difference(known):
-            key = word_key(word)
-            known[word] = self.places.get(key, key)
-        return np.fromiter(map(known.__getitem__, tokens), np.int64, len(tokens))
+        if self.remembered is None or len(self.remembered) > REMEMBERED:
+            self.remembered = Remembered(self.places)
+        tokens = tokens_of(text)
+        return np.fromiter(map(self.remembered.__getitem__, tokens), np.int64, len(tokens))
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"remembered": {}}
+        return self.__dict__ | {"remembered": None}
 
 
 def outcomes(places: np.ndarray) -> np.ndarray:
@@ -111,35 +136,29 @@ def outcomes(places: np.ndarray) -> np.ndarray:
 
 
 class Features(NamedTuple):
-    """Weight rows that each token's context calls for, and the token itself."""
+    """Hashes of each token's contexts, and the token's leaf."""
 
-    class_rows: np.ndarray
-    word_rows: np.ndarray
-    target: np.ndarray
+    contexts: np.ndarray
+    leaves: np.ndarray
 
 
-def hashed(rows: int, *values: np.ndarray | int) -> np.ndarray:
-    mixed = np.zeros(1, np.uint64)
+def mixed(*values: np.ndarray | int) -> np.ndarray:
+    """A hash of 64 bits."""
+    out = np.zeros(1, np.uint64)
     for value in values:
-        mixed = (mixed ^ np.asarray(value, np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-        mixed = mixed ^ (mixed >> np.uint64(29))
-    return (mixed % np.uint64(rows)).astype(np.int64)
+        out = (out ^ np.asarray(value).astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        out ^= out >> np.uint64(29)
+    return out
 
 
 def featurize(documents: list[np.ndarray], vocabulary: Vocabulary) -> Features:
     """The word before, the one before that alone, and both together."""
-    start, rows = vocabulary.start, vocabulary.rows
+    start = vocabulary.start
     target = np.concatenate(documents)
     padded = np.concatenate([np.concatenate([np.full(2, start), d]) for d in documents])
     at = np.arange(len(target)) + 2 * np.repeat(np.arange(1, len(documents) + 1), [len(d) for d in documents])
     one, two = padded[at - 1], padded[at - 2]
-    contexts = [(1, one), (2, two), (3, one * (start + 1) + two)]
-    classes = target // vocabulary.width
-    return Features(
-        np.stack([hashed(rows, kind, context) for kind, context in contexts], axis=1),
-        np.stack([hashed(rows, kind + len(contexts), context, classes) for kind, context in contexts], axis=1),
-        target,
-    )
+    return Features(np.stack([mixed(1, one), mixed(2, two), mixed(3, one, two)], axis=1), vocabulary.leaves[target])
 
 
 def softmax(prior: np.ndarray, weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -147,63 +166,79 @@ def softmax(prior: np.ndarray, weights: np.ndarray, rows: np.ndarray) -> np.ndar
     for k in range(1, rows.shape[1]):
         scores += weights.take(rows[:, k], axis=0, mode="clip")
     scores += prior
-    scores -= scores.max(axis=1, keepdims=True)
+    np.clip(scores, LEAST, MOST, out=scores)
     np.exp(scores, out=scores)
-    scores /= scores.sum(axis=1, keepdims=True)
+    scores /= (scores @ np.ones(scores.shape[1], np.float32))[:, None]
     return scores
 
 
-def both_steps(weights: np.ndarray, features: Features, vocabulary: Vocabulary, part: slice) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Weight rows, probabilities and the right choice: first of classes, then of words in the right class."""
-    classes, words = np.divmod(features.target[part], vocabulary.width)
-    for k, (rows, prior, wanted) in enumerate(
-        ((features.class_rows[part], vocabulary.class_prior, classes), (features.word_rows[part], vocabulary.word_prior[classes], words))
-    ):
-        yield rows, softmax(prior, weights[k], rows), wanted
+class Choices(NamedTuple):
+    """Choices of one level: the tokens that come to it, their weight rows, the branches' probabilities and the right branch."""
+
+    table: int
+    tokens: np.ndarray
+    rows: np.ndarray
+    chances: np.ndarray
+    wanted: np.ndarray
+
+
+def choices(weights: np.ndarray, features: Features, vocabulary: Vocabulary, start: int) -> Iterator[Choices]:
+    """Each level's choices for the tokens from ``start`` on. A context has a row of weights at every node."""
+    contexts, leaves = (f[start : start + TOKENS_AT_ONCE] for f in features)
+    tokens = np.arange(start, start + len(leaves))
+    for level, prior in enumerate(vocabulary.priors):
+        if level == 1:
+            deep = np.flatnonzero(leaves >= vocabulary.deep)
+            contexts, leaves, tokens = contexts.take(deep, axis=0), leaves[deep], tokens[deep]
+        branch = leaves // vocabulary.width ** (LEVELS - 1 - level)
+        node = branch // vocabulary.width
+        hashes = (contexts ^ mixed(node * LEVELS + level)[:, None]) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+        rows = (hashes * np.uint64(vocabulary.rows) >> np.uint64(32)).astype(np.int64)
+        table = min(level, TABLES - 1)
+        yield Choices(table, tokens, rows, softmax(prior.take(node, axis=0), weights[table], rows), branch - node * vocabulary.width)
 
 
 def log_probabilities(weights: np.ndarray, features: Features, vocabulary: Vocabulary) -> np.ndarray:
     """Base-10 logarithm of each outcome's probability."""
-    out = np.zeros(len(features.target))
+    out = np.zeros(len(features.leaves))
     for start in range(0, len(out), TOKENS_AT_ONCE):
-        part = slice(start, start + TOKENS_AT_ONCE)
-        for _, chances, wanted in both_steps(weights, features, vocabulary, part):
-            out[part] += np.log10(np.maximum(chances[np.arange(len(wanted)), wanted], 1e-30))
+        for _, tokens, _, chances, wanted in choices(weights, features, vocabulary, start):
+            out[tokens] += np.log10(np.maximum(chances[np.arange(len(wanted)), wanted], 1e-30))
     return out
 
 
 def climb(weights: np.ndarray, sizes: np.ndarray, met: np.ndarray, features: Features, vocabulary: Vocabulary) -> None:
     """Gradient steps over all tokens; rows seen often take smaller steps. ``met`` counts each row's tokens."""
-    for start in range(0, len(features.target), TOKENS_AT_ONCE):
-        part = slice(start, start + TOKENS_AT_ONCE)
-        for k, (rows, slope, wanted) in enumerate(both_steps(weights, features, vocabulary, part)):
+    for start in range(0, len(features.leaves), TOKENS_AT_ONCE):
+        for k, _, rows, slope, wanted in choices(weights, features, vocabulary, start):
             np.negative(slope, out=slope)
             slope[np.arange(len(wanted)), wanted] += 1
             flat = rows.ravel()
-            order = np.argsort(flat, kind="stable")
+            order = np.argsort(flat)
             begins = np.flatnonzero(np.diff(flat[order], prepend=-1))
             own = flat[order[begins]]
             total = add_runs(slope, order // rows.shape[1], begins)
             met[k, own] += np.diff(begins, append=len(flat))
             sizes[k, own] += np.einsum("ij,ij->i", total, total) / vocabulary.width
             total *= (STEP / np.sqrt(sizes[k, own] + 1e-6))[:, None]
-            weights[k, own] += total
+            weights[k][own] = weights[k].take(own, axis=0) + total
 
 
 def add_runs(values: np.ndarray, order: np.ndarray, begins: np.ndarray) -> np.ndarray:
     """Sums of ``values[order]`` over runs of rows. Most runs are short, so all are added to at once, row by row."""
     lengths = np.diff(begins, append=len(order))
-    total = values[order[begins]]
+    total = values.take(order[begins], axis=0)
+    longer = np.flatnonzero(lengths > 1)
     for k in range(1, SHORT_RUN):
-        longer = np.flatnonzero(lengths > k)
-        total[longer] += values[order[begins[longer] + k]]
+        total[longer] += values.take(order[begins[longer] + k], axis=0)
+        longer = longer[lengths[longer] > k + 1]
     for i in np.flatnonzero(lengths > SHORT_RUN):
-        total[i] += values[order[begins[i] + SHORT_RUN : begins[i] + lengths[i]]].sum(axis=0)
+        total[i] += values.take(order[begins[i] + SHORT_RUN : begins[i] + lengths[i]], axis=0).sum(axis=0)
     return total
 
 
 def train(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """Weights for classes and for words within them, learned from every text.
+    """Weights for the first choice and for later ones, learned from every text.
 
     In each round workers start from the same weights and climb over their share of
     the texts. What they add to a row is averaged by how often each met it, and only
@@ -214,7 +249,7 @@ def train(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     workers = sc.defaultParallelism
     words = sc.broadcast(vocabulary)
     rows, width = vocabulary.rows, vocabulary.width
-    weights = np.zeros((2, rows, width), np.float32)
+    weights = np.zeros((TABLES, rows, width), np.float32)
     schema = "part int, rows binary, times binary, added binary"
 
     def packed(part: int, own: np.ndarray, times: np.ndarray, added: np.ndarray) -> pa.RecordBatch:
@@ -229,7 +264,7 @@ def train(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
         shared = sc.broadcast(weights)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            own, sizes, met = shared.value.copy(), np.zeros((2, rows), np.float32), np.zeros((2, rows), np.float32)
+            own, sizes, met = shared.value.copy(), np.zeros((TABLES, rows), np.float32), np.zeros((TABLES, rows), np.float32)
             for batch in small_batches(batches):
                 if batch.num_rows:
                     climb(own, sizes, met, featurize([outcomes(words.value.find(t)) for t in texts_in(batch, 0)], words.value), words.value)
@@ -245,7 +280,7 @@ def train(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
                 for part, *message in zip(*(c.to_pylist() for c in batch.columns)):
                     at, times, added = unpacked(*message)
                     if part not in sums:
-                        sums[part] = np.zeros((2 * rows // PARTS + 1, width + 1), np.float32)
+                        sums[part] = np.zeros((TABLES * rows // PARTS + 1, width + 1), np.float32)
                     sums[part][at // PARTS] += np.hstack([added * times, times])
             for part, total in sums.items():
                 at = np.flatnonzero(total[:, -1])
