@@ -104,5 +104,5 @@ def storage_by_project_rollup(spark: SparkSession, tables_dir: str) -> DataFrame
 def crawl_job_folders(spark: SparkSession, jobs: DataFrame, base: str = "") -> DataFrame:
     """Everything that really lies in the raw and output folders of ``jobs`` below ``base``, stored as a table."""
     roots = jobs.select(F.explode(F.array("raw_dir", "output_dir")).alias("root"))
-    listing = list_folders(roots, base).select("path", "parent", "name", "is_dir", "size")
-    return stored(listing.dropDuplicates(["path"]), "folder-listing")
+    listing = list_folders(roots, base, once=True).select("path", "parent", "name", "is_dir", "size")
+    return stored(listing, "folder-listing")

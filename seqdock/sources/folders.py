@@ -23,12 +23,15 @@ ENTRY = "root string, path string, parent string, name string, is_dir boolean, s
 ENTRIES_AT_ONCE = 10_000
 
 
-def list_folders(roots: DataFrame, base: str = "") -> DataFrame:
+def list_folders(roots: DataFrame, base: str = "", once: bool = False) -> DataFrame:
     """Every folder and file at any depth below each distinct ``root``, which itself gives no row.
 
     Paths are given without ``base``, the folder below which all roots lie. Roots that
     don't exist, or are null or files, give no rows; a ``base`` that an executor doesn't
     see is an error. ``size`` is null for folders. Links are listed, not followed.
+
+    With ``once`` no path comes twice: a folder that is itself a root isn't read again for
+    a root above it, and roots are the same if they differ only in slashes at their end.
     """
     mount = local_path(base).rstrip("/")
 
@@ -65,8 +68,13 @@ def list_folders(roots: DataFrame, base: str = "") -> DataFrame:
         yield rows(held)
 
     tasks = int(roots.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    folders, levels = roots.filter("root is not null").select("root", F.col("root").alias("folder")).distinct(), []
+    given = roots.filter("root is not null")
+    if once:
+        given = stored(given.select(F.rtrim("root", F.lit("/")).alias("root")).distinct(), "folder-roots")
+    folders, levels = given.select("root", F.col("root").alias("folder")).distinct(), []
     while not levels or not folders.isEmpty():
+        if once and levels:
+            folders = folders.join(given.select(F.col("root").alias("folder")), "folder", "left_anti").select("root", "folder")
         levels.append(stored(folders.repartition(tasks, "root", "folder").mapInArrow(run, ENTRY), "folder-level"))
         folders = levels[-1].filter("is_dir").select("root", F.col("path").alias("folder"))
     return reduce(DataFrame.unionByName, levels)

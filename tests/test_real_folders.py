@@ -42,6 +42,21 @@ def test_listing_equals_a_walk(spark, tmp_path):
         list_folders(jobs.selectExpr("raw_dir root"), str(tmp_path / "nowhere"))
 
 
+def test_folders_below_several_roots_are_read_once(spark, tmp_path):
+    """Roots inside others, reached through a link, spelled in other ways, repeated, null, missing or a file."""
+    for folder in ("raw/run1/deep/er", "raw/run2", "out"):
+        os.makedirs(tmp_path / folder)
+        (tmp_path / folder / "file").write_text("content")
+    os.symlink(tmp_path / "raw", tmp_path / "out" / "link")
+    names = ["/raw", "/raw", "/raw/", "/raw/run1//", "/raw/run1/deep", "raw/run2", "/out", "/out/link/run1", "/raw//run2", "/raw/run2/file", "/missing", None]
+    roots = spark.createDataFrame([(name,) for name in names], "root string")
+    columns = ["path", "parent", "name", "is_dir", "size"]
+    every = list_folders(roots, str(tmp_path)).select(*columns).collect()
+    once = list_folders(roots, str(tmp_path), once=True).select(*columns).collect()
+    assert sorted(once, key=str) == sorted(set(every), key=str)
+    assert len({r["path"] for r in once}) == len(once) < len(every)
+
+
 def test_more_than_999_parts_are_published_and_found(spark, tmp_path):
     parts = tmp_path / "parts"
     parts.mkdir()
